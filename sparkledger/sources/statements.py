@@ -96,10 +96,22 @@ def _cell(pos_col: str) -> Column:
 
 def checked_statement_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     """Rows of usable files with mapped texts, parsed values and validity flags."""
-    usable = layouts.where("ok").select(
+    rows = distinct_lines(lines).join(usable_layouts(layouts), on="file_path", how="inner")
+    return check_rows(rows)
+
+
+def usable_layouts(layouts: DataFrame) -> DataFrame:
+    """Layouts of files whose header has every canonical column."""
+    return layouts.where("ok").select(
         "file_path", "ledger_name", "date_pos", "amount_pos", "description_pos",
         "date_format", "reader")
-    rows = distinct_lines(lines).join(usable, on="file_path", how="inner")
+
+
+def check_rows(rows: DataFrame) -> DataFrame:
+    """Read the canonical cells of rows already joined to their file layout.
+
+    Works on batch and streaming DataFrames alike.
+    """
     date_text = _cell("date_pos")
     amount_text = _cell("amount_pos")
     desc_text = _cell("description_pos")
