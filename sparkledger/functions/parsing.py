@@ -32,9 +32,13 @@ MONEY = "decimal(18,2)"
 EXACT = "decimal(38,18)"
 
 
+# Characters that trimming removes from both ends of a cell.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def trim_ws(c) -> Column:
     """Remove leading and trailing white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(as_col(c), r"^\s+|\s+$", "")
+    return F.trim(as_col(c), F.lit(WHITE_SPACE))
 
 
 def present_text(c) -> Column:
@@ -96,26 +100,36 @@ def strftime_regex(fmt) -> Column:
     return F.concat(F.lit("^"), rx, F.lit("$"))
 
 
-def parse_date(c, fmt=None) -> Column:
+def _date_regex(fmt=None, regex=None) -> Column:
+    if regex is not None:
+        return as_col(regex)
+    fmt_col = F.lit(DEFAULT_DATE_FORMAT) if fmt is None else \
+        F.coalesce(as_col(fmt), F.lit(DEFAULT_DATE_FORMAT))
+    return strftime_regex(fmt_col)
+
+
+def parse_date(c, fmt=None, regex=None) -> Column:
     """Date parsed from trimmed text with a strftime format (default ISO).
 
     NULL when the text is absent, does not match the format, or names a day
-    that does not exist (``2023-02-30``).
+    that does not exist (``2023-02-30``).  ``regex`` may carry the format
+    already translated by ``strftime_regex`` (per file rather than per row).
+    Only ``regexp_extract`` / ``regexp_replace`` see the row-dependent
+    pattern: both keep the last compiled pattern, so rows sharing a format
+    compile it once.
     """
-    fmt_col = F.coalesce(as_col(fmt), F.lit(DEFAULT_DATE_FORMAT)) if fmt is not None \
-        else F.lit(DEFAULT_DATE_FORMAT)
+    rx = _date_regex(fmt, regex)
     t = present_text(c)
-    rx = strftime_regex(fmt_col)
     canonical = F.when(
-        F.regexp_like(t, rx),
+        F.call_function("regexp_extract", t, rx, F.lit(0)) != "",
         F.regexp_replace(t, rx, F.lit("${Y}-${m}-${d}")),
     )
     return F.try_to_date(canonical, "yyyy-M-d")
 
 
-def date_is_valid(c, fmt=None) -> Column:
+def date_is_valid(c, fmt=None, regex=None) -> Column:
     """True when the date text is absent or parses under the format."""
-    return present_text(c).isNull() | parse_date(c, fmt).isNotNull()
+    return present_text(c).isNull() | parse_date(c, fmt, regex).isNotNull()
 
 
 def parse_iso_date(c) -> Column:

@@ -15,10 +15,10 @@ def checked_snapshot_rows(lines: DataFrame) -> DataFrame:
     """Every distinct snapshot line with its parsed values and validity flags.
 
     Rows delivered twice share ``(file_path, line_no)`` and are identical, so
-    one copy is kept; the shuffle is on the full line key, which spreads even
-    the largest file over all tasks.
+    a ``distinct`` over the whole row keeps one copy; the shuffle hashes the
+    full row, which spreads even the largest file over all tasks.
     """
-    rows = lines.dropDuplicates(LINE_KEY)
+    rows = lines.select("file_path", "line_no", "date", "amount", "account_name").distinct()
     return rows.select(
         "file_path", "line_no",
         F.col("date").alias("date_text"),

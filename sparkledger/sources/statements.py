@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.parsing import (DEFAULT_DATE_FORMAT, amount_is_valid, date_is_valid,
-                                 parse_amount, parse_date, present_text)
+                                 parse_amount, parse_date, present_text, strftime_regex)
 from ..functions.patterns import reader_for
 
 CANONICAL = ("Date", "Amount", "Description")
@@ -29,12 +29,6 @@ def _mapping_entry(target: str) -> Column:
     return F.try_element_at(usable, F.lit(1))
 
 
-def _any_entry(target: str) -> Column:
-    """First mapping entry for ``target``, whether or not the header has it."""
-    entries = F.filter(F.col("columns"), lambda e: e["target"] == F.lit(target))
-    return F.try_element_at(entries, F.lit(1))
-
-
 def file_layouts(files: DataFrame, formats: DataFrame) -> DataFrame:
     """Per export file: where its canonical columns are and whether it is usable.
 
@@ -72,6 +66,7 @@ def file_layouts(files: DataFrame, formats: DataFrame) -> DataFrame:
         cols["Amount"].cast("int").alias("amount_pos"),
         cols["Description"].cast("int").alias("description_pos"),
         date_format.alias("date_format"),
+        strftime_regex(date_format).alias("date_regex"),
         missing.alias("missing"),
         (F.size(missing) == 0).alias("ok"),
         reader_for("file_path").alias("reader"),
@@ -84,8 +79,13 @@ def required_column_audit(files: DataFrame, formats: DataFrame) -> DataFrame:
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """One copy of every ``(file_path, line_no)``; repeated deliveries are identical."""
-    return lines.dropDuplicates(LINE_KEY)
+    """One copy of every ``(file_path, line_no)``.
+
+    Repeated deliveries of a line are identical, so a plain ``distinct`` over
+    the whole row removes them; unlike ``dropDuplicates`` on the key it stays
+    a hash aggregation (no sort) even though ``cells`` is an array.
+    """
+    return lines.select("file_path", "line_no", "cells").distinct()
 
 
 def _cell(pos_col: str) -> Column:
@@ -104,7 +104,7 @@ def usable_layouts(layouts: DataFrame) -> DataFrame:
     """Layouts of files whose header has every canonical column."""
     return layouts.where("ok").select(
         "file_path", "ledger_name", "date_pos", "amount_pos", "description_pos",
-        "date_format", "reader")
+        "date_format", "date_regex", "reader")
 
 
 def check_rows(rows: DataFrame) -> DataFrame:
@@ -119,10 +119,10 @@ def check_rows(rows: DataFrame) -> DataFrame:
         "file_path", "line_no", "ledger_name", "cells", "reader",
         date_text.alias("date_text"),
         amount_text.alias("amount_text"),
-        parse_date(date_text, F.col("date_format")).alias("date"),
+        parse_date(date_text, regex=F.col("date_regex")).alias("date"),
         parse_amount(amount_text).alias("amount"),
         F.when(present_text(desc_text).isNotNull(), desc_text).alias("description"),
-        date_is_valid(date_text, F.col("date_format")).alias("date_ok"),
+        date_is_valid(date_text, regex=F.col("date_regex")).alias("date_ok"),
         amount_is_valid(amount_text).alias("amount_ok"),
     )
 
@@ -154,14 +154,14 @@ def statement_dates(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
     ``ok`` is false only when the text is present and does not parse.
     """
-    with_date = layouts.where(F.col("date_pos") > 0).select("file_path", "date_pos", "date_format")
+    with_date = layouts.where(F.col("date_pos") > 0).select("file_path", "date_pos", "date_regex")
     rows = distinct_lines(lines).join(with_date, on="file_path", how="inner")
     text = _cell("date_pos")
     return rows.select(
         "file_path", "line_no",
         text.alias("date_text"),
-        parse_date(text, F.col("date_format")).alias("date"),
-        date_is_valid(text, F.col("date_format")).alias("ok"),
+        parse_date(text, regex=F.col("date_regex")).alias("date"),
+        date_is_valid(text, regex=F.col("date_regex")).alias("ok"),
     )
 
 
