@@ -21,13 +21,14 @@ def format_currency(c) -> Column:
 
 
 def format_fixed(c) -> Column:
-    """Two decimals, no thousands separators, rounded half away from zero.
+    """Two decimals, no thousands separators.
 
-    The value is rounded as a decimal, so ``2.675`` stored as a decimal gives
-    ``2.68`` while the double ``2.675`` (really 2.67499...) gives ``2.67``.
+    Halves round to even on the value's shortest decimal form, so the exact
+    binary tie ``0.125`` gives ``0.12`` as printf-style formatting does.  A
+    double such as ``2.675`` (binary 2.67499...) gives ``2.68`` here, where a
+    formatter working on the binary expansion prints ``2.67``.
     """
-    value = as_col(c)
-    return F.round(value, 2).cast("decimal(38,2)").cast("string")
+    return F.bround(as_col(c), 2).cast("decimal(38,2)").cast("string")
 
 
 def format_plain_amount(c) -> Column:
