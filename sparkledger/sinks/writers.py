@@ -100,9 +100,9 @@ def latest_ledger_version(spark: SparkSession, root: str) -> str | None:
             F.col("_metadata.file_path").alias("p"))
     except Exception:
         return None
-    found = marks.select(F.regexp_extract("p", r"(.*/v[0-9]+)/_mapping/", 1).alias("v")) \
+    found = marks.select(F.regexp_extract("p", r"/(v[0-9]+)/_mapping/", 1).alias("v")) \
         .agg(F.max("v")).collect()[0][0]
-    return found or None
+    return f"{root.rstrip('/')}/{found}" if found else None
 
 
 def read_ledgers(spark: SparkSession, root: str) -> DataFrame:

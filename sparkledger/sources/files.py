@@ -70,12 +70,10 @@ def read_manifest(spark: SparkSession, manifest_path: str) -> DataFrame:
 
     A manifest is a short list of paths, read whole as one text value.
     """
-    text = spark.read.option("wholetext", "true").text(manifest_path)
-    lines = text.select(F.posexplode(F.split(F.col("value"), r"\r?\n")).alias("pos", "entry"))
-    n = text.select(F.size(F.split(F.col("value"), r"\r?\n")).alias("n"))
-    last_empty = lines.join(n, lines["pos"] == n["n"] - 1).where(F.col("entry") == "").select("pos")
-    return (lines.join(last_empty, "pos", "left_anti")
-            .select((F.col("pos") + 1).cast("long").alias("line_no"), "entry"))
+    text = spark.read.text(manifest_path, wholetext=True)
+    body = F.regexp_replace(F.col("value"), r"\r?\n$", "")
+    lines = text.select(F.posexplode(F.split(body, r"\r?\n")).alias("pos", "entry"))
+    return lines.select((F.col("pos") + 1).cast("long").alias("line_no"), "entry")
 
 
 def _scan_order(df: DataFrame) -> DataFrame:

@@ -1,0 +1,108 @@
+"""Balance report on small hand-made tables (made up for the test)."""
+
+import datetime as dt
+from decimal import Decimal
+
+from pyspark.sql import functions as F
+
+from sparkledger.operators import balances as bal
+from sparkledger.sources.snapshots import snapshot_rejects, typed_snapshot_rows
+
+
+def _tables(spark):
+    manifest = spark.createDataFrame(
+        [(1, "checking.csv"), (2, "   "), (3, "  ./card.csv\t"), (4, "missing.csv"),
+         (5, "empty.csv"), (6, "savings.csv"), (7, "mixed.csv"), (8, "card.csv")],
+        "line_no bigint, entry string")
+    files = spark.createDataFrame(
+        [(p, 10, dt.datetime(2024, 1, 1)) for p in
+         ["checking.csv", "card.csv", "empty.csv", "savings.csv", "mixed.csv", "unlisted.csv"]],
+        "file_path string, size_bytes bigint, modified_at timestamp")
+    lines = spark.createDataFrame([
+        ("checking.csv", 1, "2023-12-19", "1,234.56", "Checking"),
+        ("checking.csv", 2, "2023-11-01", "900.00", "Checking"),
+        ("checking.csv", 2, "2023-11-01", "900.00", "Checking"),
+        ("card.csv", 1, "2023-12-01", "-200.25", "Card"),
+        ("card.csv", 2, "2023-12-01", " -250.75 ", "Card"),
+        ("card.csv", 3, "yesterday", "1.00", "Card"),
+        ("savings.csv", 1, "2023-10-31", "5000.00", "Savings"),
+        ("savings.csv", 2, None, "1.00", "Savings"),
+        ("savings.csv", 3, "2023-10-30", "n/a", "Savings"),
+        ("mixed.csv", 1, "2023-09-01", "10.00", "Old Wallet"),
+        ("mixed.csv", 2, "2023-09-02", "40.00", "Wallet"),
+        ("unlisted.csv", 1, "2023-09-02", "40.00", "Other"),
+    ], "file_path string, line_no bigint, date string, amount string, account_name string")
+    cats = spark.createDataFrame([("Checking", "cash"), ("Savings", "cash"), ("Card", "credit")],
+                                 "account_name string, account_type string")
+    return manifest, files, lines, cats
+
+
+def test_report_and_subtotals(spark):
+    manifest, files, lines, cats = _tables(spark)
+    typed = typed_snapshot_rows(lines)
+    report = bal.balance_report(manifest, files, typed, cats).orderBy("manifest_line").collect()
+    got = [(r["manifest_line"], r["account_name"], r["amount"], r["total"], r["account_type"])
+           for r in report]
+    assert got == [
+        (1, "Checking", Decimal("1234.56"), Decimal("1234.56"), "cash"),
+        (3, "Card", Decimal("-250.75"), Decimal("983.81"), "credit"),
+        (6, "Savings", Decimal("5000.00"), Decimal("5983.81"), "cash"),
+        (7, "Wallet", Decimal("40.00"), Decimal("6023.81"), None),
+        (8, "Card", Decimal("-250.75"), Decimal("5773.06"), "credit"),
+    ]
+    subs = {r["account_type"]: (r["amount"], r["first_line"])
+            for r in bal.balance_subtotals(bal.balance_report(manifest, files, typed, cats)).collect()}
+    assert subs == {"cash": (Decimal("6234.56"), 1), "credit": (Decimal("-501.50"), 3),
+                    None: (Decimal("40.00"), 7)}
+
+
+def test_duplicate_category_repeats_row_not_total(spark):
+    manifest, files, lines, cats = _tables(spark)
+    cats = cats.union(spark.createDataFrame([("Card", "debt")], cats.schema))
+    report = bal.balance_report(manifest, files, typed_snapshot_rows(lines), cats)
+    card = report.where(F.col("manifest_line") == 3).collect()
+    assert sorted(r["account_type"] for r in card) == ["credit", "debt"]
+    assert {r["total"] for r in card} == {Decimal("983.81")}
+
+
+def test_manifest_statuses(spark):
+    manifest, files, lines, _ = _tables(spark)
+    got = {r["line_no"]: (r["path"], r["status"]) for r in
+           bal.manifest_entries(manifest, files, typed_snapshot_rows(lines)).collect()}
+    assert got == {1: ("checking.csv", "ok"), 2: (None, "blank"), 3: ("card.csv", "ok"),
+                   4: ("missing.csv", "missing"), 5: ("empty.csv", "empty"),
+                   6: ("savings.csv", "ok"), 7: ("mixed.csv", "ok"), 8: ("card.csv", "ok")}
+    repeated = bal.manifest_repeated_files(manifest, files).collect()
+    assert [(r["path"], r["n_lines"], r["first_line"], r["last_line"]) for r in repeated] == \
+        [("card.csv", 2, 3, 8)]
+    unlisted = [r["file_path"] for r in bal.unlisted_snapshot_files(manifest, files).collect()]
+    assert unlisted == ["unlisted.csv"]
+
+
+def test_rejects(spark):
+    _, _, lines, _ = _tables(spark)
+    got = {(r["file_path"], r["line_no"]): r["reason"] for r in snapshot_rejects(lines).collect()}
+    assert got == {("card.csv", 3): "date", ("savings.csv", 3): "amount"}
+
+
+def test_running_total_buckets_match_plain_cumsum(spark):
+    rows = [(i, None if i % 7 == 0 else Decimal(i) / 4) for i in range(1, 200)]
+    df = spark.createDataFrame(rows, "k bigint, v decimal(18,2)")
+    got = {r["k"]: r["total"] for r in bal.running_total(df, "v", "k", bucket=16).collect()}
+    acc = Decimal(0)
+    for k, v in rows:
+        if v is None:
+            assert got[k] is None
+        else:
+            acc += v
+            assert got[k] == acc
+
+
+def test_display(spark):
+    manifest, files, lines, cats = _tables(spark)
+    disp = bal.display_balance_report(
+        bal.balance_report(manifest, files, typed_snapshot_rows(lines), cats))
+    rows = {r["manifest_line"]: r for r in disp.collect()}
+    assert rows[1]["amount"] == "$1,234.56" and rows[1]["date"] == "2023-12-19"
+    assert rows[3]["amount"] == "$-250.75"
+    assert rows[7]["account_type"] == ""
