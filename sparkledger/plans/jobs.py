@@ -86,9 +86,10 @@ def ledger_import_job(spark: SparkSession, root: str, out_dir: str) -> JobSummar
     checked = st.checked_statement_rows(lines, imported_layouts).checkpoint()
     (checked.where(~(F.col("date_ok") & F.col("amount_ok")))
      .select("file_path", "line_no", "cells").write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
-    incoming = checked.where(F.col("date_ok") & F.col("amount_ok")).select(*led.KEY)
+    incoming = checked.where(F.col("date_ok") & F.col("amount_ok")).select(
+        *led.KEY, "file_path", "line_no")
     existing = led.ledger_rows(t.read_table(spark, root, t.LEDGER_ENTRIES))
-    led.check_columns(existing.select(*led.KEY), incoming)
+    led.check_columns(existing.select(*led.KEY), incoming.select(*led.KEY))
     merged = led.merge_ledgers(existing, incoming, led.imported_files(layouts))
     version = writers.write_ledgers(spark, merged, f"{out_dir}/ledgers")
     summary.outputs = {"ledgers": version, "quarantine": f"{out_dir}/quarantine"}

@@ -94,10 +94,11 @@ def _cell(pos_col: str) -> Column:
     return F.when(pos > 0, F.get(F.col("cells"), pos - 1))
 
 
-def checked_statement_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+def checked_statement_rows(lines: DataFrame, layouts: DataFrame,
+                           keep_cells: bool = True) -> DataFrame:
     """Rows of usable files with mapped texts, parsed values and validity flags."""
     rows = distinct_lines(lines).join(usable_layouts(layouts), on="file_path", how="inner")
-    return check_rows(rows)
+    return check_rows(rows, keep_cells)
 
 
 def usable_layouts(layouts: DataFrame) -> DataFrame:
@@ -107,7 +108,7 @@ def usable_layouts(layouts: DataFrame) -> DataFrame:
         "date_format", "date_regex", "reader")
 
 
-def check_rows(rows: DataFrame) -> DataFrame:
+def check_rows(rows: DataFrame, keep_cells: bool = True) -> DataFrame:
     """Read the canonical cells of rows already joined to their file layout.
 
     Works on batch and streaming DataFrames alike.
@@ -115,8 +116,9 @@ def check_rows(rows: DataFrame) -> DataFrame:
     date_text = _cell("date_pos")
     amount_text = _cell("amount_pos")
     desc_text = _cell("description_pos")
+    kept = ["cells"] if keep_cells else []
     return rows.select(
-        "file_path", "line_no", "ledger_name", "cells", "reader",
+        "file_path", "line_no", "ledger_name", *kept, "reader",
         date_text.alias("date_text"),
         amount_text.alias("amount_text"),
         parse_date(date_text, regex=F.col("date_regex")).alias("date"),
@@ -134,7 +136,7 @@ def mapped_statement_rows(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     description``; rows with an unreadable date or amount are left out (see
     ``statement_rejects``).
     """
-    checked = checked_statement_rows(lines, layouts)
+    checked = checked_statement_rows(lines, layouts, keep_cells=False)
     return (checked.where(F.col("date_ok") & F.col("amount_ok"))
             .select("file_path", "line_no", "ledger_name", "date", "amount", "description"))
 
