@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,16 +73,60 @@ stem_tokens = F.pandas_udf(_stem_batches, T.ArrayType(T.StringType()))
 stem_tokens.__doc__ = "Porter-stem every token of an array column (Arrow-batched)."
 
 
+def _stem_text_batches(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    from sparkledger.functions.porter import stem
+
+    words: dict[str, str] = {}
+    texts: dict[str, str] = {}
+
+    def stem_word(token: str) -> str:
+        out = words.get(token)
+        if out is None:
+            out = stem(token)
+            if len(words) < _CACHE_LIMIT:
+                words[token] = out
+        return out
+
+    def stem_line(line):
+        if line is None:
+            return None
+        out = texts.get(line)
+        if out is None:
+            out = " ".join(stem_word(t) for t in line.split(" ") if t)
+            if len(texts) < _CACHE_LIMIT:
+                texts[line] = out
+        return out
+
+    for batch in batches:
+        yield batch.map(stem_line, na_action="ignore")
+
+
+stem_text = F.pandas_udf(_stem_text_batches, T.StringType())
+stem_text.__doc__ = ("Porter-stem every space-separated token of a string column "
+                     "(Arrow-batched; strings travel faster than arrays).")
+
+
+def _ship() -> None:
+    """Executors import the stemmer from this package; make sure they have it."""
+    from ..session import ship_package
+    spark = SparkSession.getActiveSession()
+    if spark is not None:
+        ship_package(spark)
+
+
 def normalize_description(c) -> Column:
     """Normalized description: stems of the kept tokens, joined by spaces.
 
-    NULL stays NULL; a text without any kept token gives ``''``.
+    NULL stays NULL; a text without any kept token gives ``''``.  Tokens
+    never contain spaces, so the kept tokens travel to Python as one string.
     """
-    return F.array_join(stem_tokens(remove_stop_words(tokenize(c))), " ")
+    _ship()
+    return stem_text(F.array_join(remove_stop_words(tokenize(c)), " "))
 
 
 def normalization_steps(c) -> dict[str, Column]:
     """Every intermediate of the normalization, for inspection."""
+    _ship()
     tokens = tokenize(c)
     kept = remove_stop_words(tokens)
     stems = stem_tokens(kept)

@@ -97,7 +97,10 @@ def _cell(pos_col: str) -> Column:
 def checked_statement_rows(lines: DataFrame, layouts: DataFrame,
                            keep_cells: bool = True) -> DataFrame:
     """Rows of usable files with mapped texts, parsed values and validity flags."""
-    rows = distinct_lines(lines).join(usable_layouts(layouts), on="file_path", how="inner")
+    usable = usable_layouts(layouts)
+    # Rows of unusable files are dropped before the deduplication shuffle.
+    wanted = lines.join(usable.select("file_path"), "file_path", "left_semi")
+    rows = distinct_lines(wanted).join(usable, on="file_path", how="inner")
     return check_rows(rows, keep_cells)
 
 
