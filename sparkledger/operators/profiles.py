@@ -73,9 +73,13 @@ def approx_quartiles(df: DataFrame, group: str, value: str,
     return out.select(group, *[F.col("_q")[i].alias(name) for i, name in enumerate(QUARTILES)])
 
 
-def approx_distinct(df: DataFrame, group: str, cols: list[str], rsd: float = 0.01) -> DataFrame:
+def approx_distinct(df: DataFrame, group: str, cols: list[str], rsd: float = 0.02) -> DataFrame:
     """``group, n_rows, n_distinct_est``: HyperLogLog++ estimate of distinct
-    rows over ``cols`` (NULLs equal), never above the exact row count."""
+    rows over ``cols`` (NULLs equal), never above the exact row count.
+
+    The sketch has a fixed size per group (4096 registers at the default
+    ``rsd``), so many small groups stay cheap; 95% of estimates fall within
+    about 4% of the exact count."""
     est = F.approx_count_distinct(F.struct(*[F.col(c) for c in cols]), rsd)
     out = df.groupBy(group).agg(F.count(F.lit(1)).alias("n_rows"), est.alias("_est"))
     return out.select(group, "n_rows", F.least("_est", "n_rows").cast("long").alias("n_distinct_est"))

@@ -25,7 +25,8 @@ from . import overlap as overlap_plans
 
 log = logging.getLogger(__name__)
 
-LIST_LIMIT = 1000
+# How many names a log line shows; full lists are written as datasets.
+LOG_NAMES = 20
 
 
 @dataclass
@@ -34,8 +35,18 @@ class JobSummary:
     notes: dict[str, list[str]] = field(default_factory=dict)
 
 
-def _names(df, col: str) -> list[str]:
-    return [r[0] for r in df.select(col).orderBy(col).limit(LIST_LIMIT).collect()]
+def _listed(df, col: str, path: str, what: str) -> list[str]:
+    """Write the full list to ``path`` and return its first names for logs."""
+    listing = df.select(col).orderBy(col)
+    listing.write.mode("overwrite").parquet(path)
+    head = [r[0] for r in spark_read(df, path).limit(LOG_NAMES).collect()]
+    if head:
+        log.warning("%s (full list in %s): %s", what, path, ", ".join(head))
+    return head
+
+
+def spark_read(df, path: str):
+    return df.sparkSession.read.parquet(path)
 
 
 def balance_report_job(spark: SparkSession, root: str, out_dir: str, sep: str = ",") -> JobSummary:
@@ -50,10 +61,9 @@ def balance_report_job(spark: SparkSession, root: str, out_dir: str, sep: str =
     files = t.read_table(spark, root, t.SNAPSHOT_FILES)
     lines = t.read_table(spark, root, t.SNAPSHOT_LINES)
     entries = bal.manifest_entries(manifest, files, typed_snapshot_rows(lines))
-    missing = _names(entries.where(F.col("status") == "missing"), "path")
-    if missing:
-        log.warning("manifest names %d missing snapshot files: %s", len(missing), ", ".join(missing))
-    summary.notes["missing_files"] = missing
+    summary.notes["missing_files"] = _listed(
+        entries.where(F.col("status") == "missing"), "path", f"{out_dir}/missing_files",
+        "manifest lines naming missing snapshot files, skipped")
     snapshot_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
     report = bal.balance_report(manifest, files, typed_snapshot_rows(lines),
                                 t.read_table(spark, root, t.ACCOUNT_CATEGORIES)).checkpoint()
@@ -75,12 +85,12 @@ def ledger_import_job(spark: SparkSession, root: str, out_dir: str) -> JobSummar
     summary = JobSummary()
     layouts = st.file_layouts(t.read_table(spark, root, t.STATEMENT_FILES),
                               t.read_table(spark, root, t.BANK_FORMATS))
-    summary.notes["rejected_files"] = _names(layouts.where(~F.col("ok")), "file_path")
-    summary.notes["skipped_not_csv"] = _names(
-        layouts.where(~F.col("file_path").endswith(".csv")), "file_path")
-    for name in ("rejected_files", "skipped_not_csv"):
-        if summary.notes[name]:
-            log.warning("%s: %s", name, ", ".join(summary.notes[name]))
+    summary.notes["rejected_files"] = _listed(
+        layouts.where(~F.col("ok")), "file_path", f"{out_dir}/rejected_files",
+        "exports rejected: Date, Amount or Description missing after mapping")
+    summary.notes["skipped_not_csv"] = _listed(
+        layouts.where(~F.col("file_path").endswith(".csv")), "file_path",
+        f"{out_dir}/skipped_files", "exports skipped: not .csv")
     lines = t.read_table(spark, root, t.STATEMENT_LINES)
     imported_layouts = layouts.where(F.col("file_path").endswith(".csv"))
     checked = st.checked_statement_rows(lines, imported_layouts).checkpoint()
@@ -110,14 +120,17 @@ def statement_export_job(spark: SparkSession, root: str, out_dir: str) -> JobSum
     return JobSummary(outputs={"exports": f"{out_dir}/exports"})
 
 
-def find_overlap_job(spark: SparkSession, root: str, probe: str, pattern: str) -> JobSummary:
-    """Score every candidate, log each score with two decimals, report the best."""
-    scores = overlap_plans.overlap_scores(spark, root, probe, pattern).checkpoint()
-    lines = [f"{r['file_path']}: {r['match']}" for r in
-             overlap_plans.score_report(scores).orderBy("file_path").limit(LIST_LIMIT).collect()]
-    for line in lines:
-        log.info("match %s", line)
+def find_overlap_job(spark: SparkSession, root: str, probe: str, pattern: str,
+                     out_dir: str) -> JobSummary:
+    """Score every candidate, write each score with two decimals, report the best."""
     from ..operators.overlap import best_of
+    checkpoint_root(spark)
+    scores = overlap_plans.overlap_scores(spark, root, probe, pattern).checkpoint()
+    report = overlap_plans.score_report(scores).orderBy("file_path")
+    report.write.mode("overwrite").option("header", "true").csv(f"{out_dir}/scores")
+    for r in report.limit(LOG_NAMES).collect():
+        log.info("match %s: %s", r["file_path"], r["match"])
     best = best_of(scores, probe).collect()
     note = [f"{b['best_path']} {b['match_pct']:.2f}%" for b in best] or ["no candidates"]
-    return JobSummary(notes={"scores": lines, "best": note})
+    log.info("best match: %s", note[0])
+    return JobSummary(outputs={"scores": f"{out_dir}/scores"}, notes={"best": note})

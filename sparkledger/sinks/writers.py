@@ -56,10 +56,14 @@ def write_subtotals_csv(subtotals: DataFrame, path: str, sep: str = ",") -> None
 
 
 def write_export_csv(rows: DataFrame, path: str) -> None:
-    """One CSV per export file (a ``file_path=...`` folder each), header
-    ``Date,Amount,Description``, rows in line order; fields holding commas,
-    quotes or line breaks are quoted."""
-    out = (rows.repartition("file_path").sortWithinPartitions("file_path", "line_no")
+    """One CSV folder per export file (``file_path=...``), header
+    ``Date,Amount,Description``, rows in line order across its part files
+    (read them in name order); fields holding commas, quotes or line breaks
+    are quoted."""
+    # Range partitioning on (file, line) keeps each file's rows in order
+    # across part files while splitting the largest file over many tasks.
+    out = (rows.repartitionByRange("file_path", "line_no")
+           .sortWithinPartitions("file_path", "line_no")
            .select("file_path", F.col("date").alias("Date"), F.col("amount").alias("Amount"),
                    F.col("description").alias("Description")))
     out.write.mode("overwrite").partitionBy("file_path").options(**CSV_OPTIONS).csv(path)
@@ -74,14 +78,14 @@ def write_ledgers(spark: SparkSession, ledgers: DataFrame, root: str) -> str:
     """Write every ledger as CSV under a new version folder, then its sidecar.
 
     Each ledger lands in ``ledger_name=<name>/``, newest date first with NULL
-    dates first.  The sidecar ``_mapping`` is written after all data, so a
+    dates first; range partitioning splits a large ledger over several part
+    files that are in that order when read in name order.  The sidecar ``_mapping`` is written after all data, so a
     version without it is incomplete and readers ignore it; a stopped run
     leaves the previous version in place.  Returns the version folder.
     """
     version = new_version(root)
-    data = (ledgers.repartition("ledger_name")
-            .sortWithinPartitions("ledger_name", F.desc_nulls_first("date"),
-                                  "amount", "description")
+    order = ["ledger_name", F.desc_nulls_first("date"), "amount", "description"]
+    data = (ledgers.repartitionByRange(*order).sortWithinPartitions(*order)
             .select("ledger_name",
                     F.date_format("date", "yyyy-MM-dd").alias(LEDGER_HEADER[0]),
                     format_plain_amount("amount").alias(LEDGER_HEADER[1]),

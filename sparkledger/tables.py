@@ -43,7 +43,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if "://" in path or os.path.isdir(path):
         return reader.parquet(path)
     folder, file_name = os.path.split(path)
     return reader.option("pathGlobFilter", file_name).parquet(folder)

@@ -124,3 +124,12 @@ def test_statement_export_job(spark, small, workdir):
     sample = want.where(F.col("description").contains(",")).limit(1).collect()
     if sample:
         assert back.where(F.col("Description") == sample[0]["description"]).count() >= 1
+
+
+def test_find_overlap_job_writes_scores(spark, small, workdir):
+    from sparkledger.plans import overlap
+    probe, pattern = overlap.default_probe(spark, small)
+    summary = jobs.find_overlap_job(spark, small, probe, pattern, workdir)
+    scores = spark.read.option("header", "true").csv(summary.outputs["scores"]).collect()
+    assert scores and all(r["match"].endswith("%") and "." in r["match"] for r in scores)
+    assert summary.notes["best"][0].startswith(probe)
