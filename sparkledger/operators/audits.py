@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.patterns import extension, reader_for
 from ..sources.statements import CANONICAL
+from .sizing import broadcast_if_small
 
 
 RENAME_SQL = """
@@ -71,8 +72,9 @@ def statement_file_audit(files: DataFrame, layouts: DataFrame, lines: DataFrame,
     """
     per_line = lines.groupBy("file_path", "line_no").agg(
         F.count(F.lit(1)).alias("_copies"), F.min(F.size("cells")).alias("_cells"))
-    with_header = per_line.join(layouts.select("file_path", F.size("header").alias("_n_header")),
-                                "file_path")
+    with_header = per_line.join(
+        broadcast_if_small(layouts.select("file_path", F.size("header").alias("_n_header"))),
+        "file_path")
     per_file = with_header.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.sum("_copies").alias("n_delivered"),

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.parsing import (DEFAULT_DATE_FORMAT, amount_is_valid, date_is_valid,
                                  parse_amount, parse_date, present_text, strftime_regex)
 from ..functions.patterns import reader_for
+from ..operators.sizing import broadcast_if_small
 
 CANONICAL = ("Date", "Amount", "Description")
 LINE_KEY = ["file_path", "line_no"]
@@ -97,7 +98,7 @@ def _cell(pos_col: str) -> Column:
 def checked_statement_rows(lines: DataFrame, layouts: DataFrame,
                            keep_cells: bool = True) -> DataFrame:
     """Rows of usable files with mapped texts, parsed values and validity flags."""
-    usable = usable_layouts(layouts)
+    usable = broadcast_if_small(usable_layouts(layouts))
     # Rows of unusable files are dropped before the deduplication shuffle.
     wanted = lines.join(usable.select("file_path"), "file_path", "left_semi")
     rows = distinct_lines(wanted).join(usable, on="file_path", how="inner")
@@ -159,7 +160,8 @@ def statement_dates(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
     ``ok`` is false only when the text is present and does not parse.
     """
-    with_date = layouts.where(F.col("date_pos") > 0).select("file_path", "date_pos", "date_regex")
+    with_date = broadcast_if_small(
+        layouts.where(F.col("date_pos") > 0).select("file_path", "date_pos", "date_regex"))
     rows = distinct_lines(lines).join(with_date, on="file_path", how="inner")
     text = _cell("date_pos")
     return rows.select(
@@ -191,5 +193,6 @@ def raw_statement_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     Null or missing cells map to ``''``; when a header repeats a name the
     later position wins; cells beyond the header are dropped.
     """
-    rows = distinct_lines(lines).join(files.select("file_path", "header"), "file_path")
+    rows = distinct_lines(lines).join(broadcast_if_small(files.select("file_path", "header")),
+                                      "file_path")
     return rows.select("file_path", "line_no", F.expr(RAW_VALUES_SQL).alias("values"))
