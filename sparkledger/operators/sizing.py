@@ -17,7 +17,8 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     stays a shuffle join, where adaptive execution may still broadcast or
     split skewed partitions.  The hint matters when the large side is small
     enough for adaptive execution to broadcast it instead: then the tiny side
-    would drive the join in a single task.
+    would drive the join in a single task.  Use it on tables that are cheap
+    to compute, since the count runs their plan once more.
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
