@@ -31,6 +31,9 @@ from ..sources import statements as st
 
 log = logging.getLogger(__name__)
 
+# How many left-out candidates a log shows; the full list is written.
+LOG_NAMES = 20
+
 
 def _run(query) -> None:
     query.awaitTermination()
@@ -260,8 +263,10 @@ def streaming_overlap_scores(spark: SparkSession, root: str, probe: str | None =
     from ..plans.overlap import default_probe
     if probe is None or pattern is None:
         probe, pattern = default_probe(spark, root)
-    scores, left_out = run_overlap_scores(spark, root, scratch_path(spark, "overlap-scores"),
-                                          probe, pattern)
-    for row in left_out.limit(100).collect():
-        log.warning("candidate left out: %s (%s)", row["file_path"], row["reason"])
+    run_dir = scratch_path(spark, "overlap-scores")
+    scores, left_out = run_overlap_scores(spark, root, run_dir, probe, pattern)
+    left_out.write.mode("overwrite").parquet(f"{run_dir}/left_out")
+    for row in spark.read.parquet(f"{run_dir}/left_out").limit(LOG_NAMES).collect():
+        log.warning("candidate left out: %s (%s); full list in %s/left_out",
+                    row["file_path"], row["reason"], run_dir)
     return scores
