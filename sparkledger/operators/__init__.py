@@ -1,0 +1 @@
+"""DataFrame -> DataFrame operators: balances, ledgers, audits, profiles, overlap."""

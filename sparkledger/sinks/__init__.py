@@ -1,0 +1 @@
+"""Writers for reports, versioned ledgers and per-file CSV exports."""
