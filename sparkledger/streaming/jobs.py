@@ -137,7 +137,13 @@ def run_balance_report(spark: SparkSession, root: str, run_dir: str) -> DataFram
     out = f"{run_dir}/report"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        report = bal.report_from_newest(manifest, files, batch, categories)
+        # The batch (one row per file) is written first, so the stateful
+        # aggregate is always consumed whole, even when the report's joins
+        # would let the optimizer skip it; the report is built from that copy.
+        newest_path = f"{run_dir}/newest/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(newest_path)
+        saved = batch.sparkSession.read.parquet(newest_path)
+        report = bal.report_from_newest(manifest, files, saved, categories)
         report.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
 
     q = (newest.writeStream.outputMode("complete").foreachBatch(write)
@@ -263,6 +269,9 @@ def streaming_overlap_scores(spark: SparkSession, root: str, probe: str | None =
     from ..plans.overlap import default_probe
     if probe is None or pattern is None:
         probe, pattern = default_probe(spark, root)
+        if probe is None:
+            return spark.createDataFrame([], "file_path string, n_probe bigint, n_candidate bigint, "
+                                             "n_common bigint, n_union bigint, match_pct double")
     run_dir = scratch_path(spark, "overlap-scores")
     scores, left_out = run_overlap_scores(spark, root, run_dir, probe, pattern)
     left_out.write.mode("overwrite").parquet(f"{run_dir}/left_out")
