@@ -138,7 +138,7 @@ def _csv_exports(spark: SparkSession, folder: str, paths: list[str]) -> tuple[Da
 
 
 def _columnar_exports(df: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Header and rows of Parquet, Avro or Feather exports of one layout."""
+    """Header and rows of Parquet or Avro exports sharing one layout."""
     data_cols = [c for c in df.columns if not c.startswith("_")]
     rows = _scan_order(df).select(
         _decoded(_relative("_metadata.file_path", folder)).alias("file_path"),
@@ -194,10 +194,12 @@ def read_export_files(spark: SparkSession, folder: str, paths: list[str]) -> tup
     parts = []
     if "csv" in by_reader:
         parts.append(_csv_exports(spark, folder, by_reader["csv"]))
-    for p in by_reader.get("parquet", []):
-        parts.append(_columnar_exports(spark.read.parquet(os.path.join(folder, p)), folder))
-    for p in by_reader.get("avro", []):
-        parts.append(_columnar_exports(_read_avro(spark, os.path.join(folder, p)), folder))
+    for group in _same_layout(spark, folder, by_reader.get("parquet", []), "parquet"):
+        parts.append(_columnar_exports(
+            spark.read.parquet(*[os.path.join(folder, p) for p in group]), folder))
+    for group in _same_layout(spark, folder, by_reader.get("avro", []), "avro"):
+        parts.append(_columnar_exports(
+            _read_avro(spark, [os.path.join(folder, p) for p in group]), folder))
     if "feather" in by_reader:
         parts.append(_feather_rows(spark, folder, by_reader["feather"]))
     files = parts[0][0]
@@ -208,7 +210,7 @@ def read_export_files(spark: SparkSession, folder: str, paths: list[str]) -> tup
     return files, lines
 
 
-def _read_avro(spark: SparkSession, path: str) -> DataFrame:
+def _read_avro(spark: SparkSession, path) -> DataFrame:
     last = None
     for fmt in AVRO_FORMATS:
         try:
@@ -218,6 +220,22 @@ def _read_avro(spark: SparkSession, path: str) -> DataFrame:
     raise last
 
 
+def _same_layout(spark: SparkSession, folder: str, paths: list[str], fmt: str) -> list[list[str]]:
+    """Group self-describing files by their column layout (names and order).
+
+    Only file footers or headers are read, one per file; each group is then
+    scanned with a single reader, so a thousand exports of one bank are one
+    scan rather than a thousand.
+    """
+    groups: dict[tuple, list[str]] = {}
+    for p in paths:
+        full = os.path.join(folder, p)
+        schema = (spark.read.parquet(full) if fmt == "parquet" else _read_avro(spark, full)).schema
+        key = tuple((f.name, f.dataType.simpleString()) for f in schema.fields)
+        groups.setdefault(key, []).append(p)
+    return list(groups.values())
+
+
 def glob_export_files(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """Relative paths below ``folder`` matching ``pattern`` (no match: empty)."""
     listing = list_files(spark, folder, pattern)

@@ -59,20 +59,24 @@ def test_export_readers_by_extension(spark, workdir):
     _write_csv(os.path.join(workdir, "x", "a.csv"), header, rows)
     table = pa.table({h: [r[i] for r in rows] for i, h in enumerate(header)})
     pq.write_table(table, os.path.join(workdir, "x", "b.parquet"))
+    pq.write_table(table.slice(0, 1), os.path.join(workdir, "x", "b2.parquet"))
+    pq.write_table(pa.table({"Other": ["z"]}), os.path.join(workdir, "x", "b3.parquet"))
     feather.write_feather(table, os.path.join(workdir, "x", "c.feather"))
     spark.createDataFrame(rows, "Posted string, Value string, Memo string").coalesce(1) \
         .write.format("org.apache.spark.sql.avro.AvroFileFormat").save(os.path.join(workdir, "x", "d.avro"))
     avro_part = glob.glob(os.path.join(workdir, "x", "d.avro", "*.avro"))[0]
     names = ["x/a.csv", "x/b.parquet", "x/c.feather", os.path.relpath(avro_part, workdir)]
-    files, lines = fs.read_export_files(spark, workdir, names)
+    files, lines = fs.read_export_files(spark, workdir, names + ["x/b2.parquet", "x/b3.parquet"])
     headers = {r["file_path"]: r["header"] for r in files.collect()}
-    assert headers == {n: header for n in names}
+    assert headers == {**{n: header for n in names}, "x/b2.parquet": header, "x/b3.parquet": ["Other"]}
     got = {}
     for r in lines.collect():
         got.setdefault(r["file_path"], []).append((r["line_no"], r["cells"]))
     for n in names:
         cells = [c for _, c in sorted(got[n])]
         assert sorted(cells) == sorted(rows), n
+    assert [c for _, c in got["x/b2.parquet"]] == [rows[0]]
+    assert [c for _, c in got["x/b3.parquet"]] == [["z"]]
     with pytest.raises(ValueError):
         fs.read_export_files(spark, workdir, ["x/e.xlsx"])
     assert fs.glob_export_files(spark, workdir, "x/*.csv") == ["x/a.csv"]
