@@ -74,24 +74,33 @@ def new_version(root: str) -> str:
     return f"{root.rstrip('/')}/v{time.time_ns():020d}"
 
 
-def write_ledgers(spark: SparkSession, ledgers: DataFrame, root: str) -> str:
+def write_ledgers(spark: SparkSession, ledgers: DataFrame, root: str, fmt: str = "csv") -> str:
     """Write every ledger as CSV under a new version folder, then its sidecar.
 
     Each ledger lands in ``ledger_name=<name>/``, newest date first with NULL
     dates first; range partitioning splits a large ledger over several part
-    files that are in that order when read in name order.  The sidecar ``_mapping`` is written after all data, so a
+    files that are in that order when read in name order.  ``fmt="parquet"``
+    writes typed Parquet instead of CSV text.  The sidecar ``_mapping`` is written after all data, so a
     version without it is incomplete and readers ignore it; a stopped run
     leaves the previous version in place.  Returns the version folder.
     """
     version = new_version(root)
     order = ["ledger_name", F.desc_nulls_first("date"), "amount", "description"]
-    data = (ledgers.repartitionByRange(*order).sortWithinPartitions(*order)
-            .select("ledger_name",
-                    F.date_format("date", "yyyy-MM-dd").alias(LEDGER_HEADER[0]),
-                    format_plain_amount("amount").alias(LEDGER_HEADER[1]),
-                    F.col("description").alias(LEDGER_HEADER[2])))
-    data.write.mode("errorifexists").partitionBy("ledger_name").options(**CSV_OPTIONS).csv(
-        f"{version}/data")
+    ordered = ledgers.repartitionByRange(*order).sortWithinPartitions(*order)
+    if fmt == "parquet":
+        ordered.select("ledger_name", F.col("date").alias(LEDGER_HEADER[0]),
+                       F.col("amount").alias(LEDGER_HEADER[1]),
+                       F.col("description").alias(LEDGER_HEADER[2])) \
+            .write.mode("errorifexists").partitionBy("ledger_name").parquet(f"{version}/data")
+    elif fmt == "csv":
+        data = ordered.select("ledger_name",
+                              F.date_format("date", "yyyy-MM-dd").alias(LEDGER_HEADER[0]),
+                              format_plain_amount("amount").alias(LEDGER_HEADER[1]),
+                              F.col("description").alias(LEDGER_HEADER[2]))
+        data.write.mode("errorifexists").partitionBy("ledger_name").options(**CSV_OPTIONS).csv(
+            f"{version}/data")
+    else:
+        raise ValueError(f"unsupported ledger format: {fmt}")
     sidecar = spark.createDataFrame([(json.dumps(LEDGER_MAPPING),)], "value string")
     sidecar.coalesce(1).write.mode("errorifexists").text(f"{version}/_mapping")
     return version
@@ -109,12 +118,17 @@ def latest_ledger_version(spark: SparkSession, root: str) -> str | None:
     return f"{root.rstrip('/')}/{found}" if found else None
 
 
-def read_ledgers(spark: SparkSession, root: str) -> DataFrame:
+def read_ledgers(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
     """Ledgers of the newest complete version, typed through the sidecar."""
     version = latest_ledger_version(spark, root)
     if version is None:
         return spark.createDataFrame(
             [], "ledger_name string, date date, amount decimal(18,2), description string")
+    if fmt == "parquet":
+        typed = spark.read.parquet(f"{version}/data")
+        return typed.select("ledger_name", F.col("Date").alias("date"),
+                            F.col("Amount").alias("amount"),
+                            F.col("Description").alias("description"))
     raw = (spark.read.options(**CSV_OPTIONS)
            .schema("Date string, Amount string, Description string, ledger_name string")
            .csv(f"{version}/data"))

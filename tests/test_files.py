@@ -137,3 +137,12 @@ def test_find_overlap_job_writes_scores(spark, small, workdir):
     scores = spark.read.option("header", "true").csv(summary.outputs["scores"]).collect()
     assert scores and all(r["match"].endswith("%") and "." in r["match"] for r in scores)
     assert summary.notes["best"][0].startswith(probe)
+
+
+def test_ledgers_as_parquet(spark, small, workdir):
+    want = ledgers.ledger_import(spark, small)
+    writers.write_ledgers(spark, want, f"{workdir}/pq", fmt="parquet")
+    back = writers.read_ledgers(spark, f"{workdir}/pq", fmt="parquet")
+    assert normalized(back.collect(), want.columns) == normalized(want.collect(), want.columns)
+    with pytest.raises(ValueError):
+        writers.write_ledgers(spark, want, f"{workdir}/x", fmt="xlsx")
