@@ -9,7 +9,8 @@ and writes with exactly-once sinks: append-only Parquet file sinks, or
 ``foreachBatch`` writers that put each micro-batch under its own
 ``batch_id=N`` folder, so a batch replayed after a failure overwrites its own
 output instead of adding to it.  Running a job again with the same
-``run_dir`` resumes where it stopped.
+``run_dir`` resumes where it stopped.  ``max_files`` bounds the part files
+each micro-batch takes, so a large backlog is worked off in steps.
 """
 
 from __future__ import annotations
@@ -69,8 +70,8 @@ def _append(df: DataFrame, run_dir: str, name: str):
 
 # ---- snapshots ----------------------------------------------------------------
 
-def _snapshot_stream(spark: SparkSession, root: str) -> DataFrame:
-    lines = t.stream_table(spark, root, t.SNAPSHOT_LINES)
+def _snapshot_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
+    lines = t.stream_table(spark, root, t.SNAPSHOT_LINES, max_files)
     return lines.select(
         "file_path", "line_no", "account_name",
         F.col("date").alias("date_text"), F.col("amount").alias("amount_text"),
@@ -95,14 +96,15 @@ def _snapshot_quarantine(rows: DataFrame, run_dir: str):
     return _append(rejects, run_dir, "rejects")
 
 
-def run_latest_snapshots(spark: SparkSession, root: str, run_dir: str) -> DataFrame:
+def run_latest_snapshots(spark: SparkSession, root: str, run_dir: str,
+                         max_files: int | None = None) -> DataFrame:
     """Keep each snapshot file's newest row current from the stream of rows.
 
     The newest row per file is a streaming ``max`` over (date, line_no), so
     duplicates and arrival order cannot change it; each batch rewrites the
     whole (one row per file) result under a new batch folder.
     """
-    rows = _snapshot_stream(spark, root)
+    rows = _snapshot_stream(spark, root, max_files)
     rejects = _snapshot_quarantine(rows, run_dir)
     newest = _newest_stream(spark, root, rows)
     out = f"{run_dir}/latest"
@@ -121,14 +123,15 @@ def streaming_latest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return run_latest_snapshots(spark, root, scratch_path(spark, "latest-snapshots"))
 
 
-def run_balance_report(spark: SparkSession, root: str, run_dir: str) -> DataFrame:
+def run_balance_report(spark: SparkSession, root: str, run_dir: str,
+                       max_files: int | None = None) -> DataFrame:
     """Keep the balance report current from the stream of snapshot rows.
 
     Each micro-batch sees every file's newest row (a streaming aggregate in
     complete mode) and rewrites the whole report: manifest order, running
     totals and categories, exactly as the batch report computes them.
     """
-    rows = _snapshot_stream(spark, root)
+    rows = _snapshot_stream(spark, root, max_files)
     rejects = _snapshot_quarantine(rows, run_dir)
     newest = _newest_stream(spark, root, rows)
     manifest = t.read_table(spark, root, t.BALANCE_MANIFEST)
@@ -164,13 +167,15 @@ def streaming_balance_report(spark: SparkSession, root: str) -> DataFrame:
 
 # ---- statements -----------------------------------------------------------------
 
-def _statement_stream(spark: SparkSession, root: str, layouts: DataFrame) -> DataFrame:
-    lines = t.stream_table(spark, root, t.STATEMENT_LINES)
+def _statement_stream(spark: SparkSession, root: str, layouts: DataFrame,
+                      max_files: int | None = None) -> DataFrame:
+    lines = t.stream_table(spark, root, t.STATEMENT_LINES, max_files)
     rows = lines.join(st.usable_layouts(layouts), "file_path")
     return st.check_rows(rows)
 
 
-def run_ledger_import(spark: SparkSession, root: str, run_dir: str) -> DataFrame:
+def run_ledger_import(spark: SparkSession, root: str, run_dir: str,
+                      max_files: int | None = None) -> DataFrame:
     """Keep every ledger current, without duplicates, from the stream of rows.
 
     New rows are deduplicated in streaming state, rows already in the existing
@@ -181,7 +186,7 @@ def run_ledger_import(spark: SparkSession, root: str, run_dir: str) -> DataFrame
     layouts = st.file_layouts(t.read_table(spark, root, t.STATEMENT_FILES),
                               t.read_table(spark, root, t.BANK_FORMATS))
     imported = layouts.where(F.col("file_path").endswith(".csv"))
-    checked = _statement_stream(spark, root, imported)
+    checked = _statement_stream(spark, root, imported, max_files)
     rejects = (checked.where(~(F.col("date_ok") & F.col("amount_ok")))
                .select("file_path", "line_no",
                        F.when(~F.col("date_ok"), F.lit("date")).otherwise(F.lit("amount"))
@@ -212,7 +217,7 @@ def streaming_ledger_import(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_overlap_scores(spark: SparkSession, root: str, run_dir: str, probe: str,
-                       pattern: str) -> tuple[DataFrame, DataFrame]:
+                       pattern: str, max_files: int | None = None) -> tuple[DataFrame, DataFrame]:
     """Score candidates against the probe from the stream of statement rows.
 
     Two append-only streams collect, exactly once, the distinct keys of the
@@ -225,7 +230,7 @@ def run_overlap_scores(spark: SparkSession, root: str, run_dir: str, probe: str,
     candidates = ov.select_candidates(files, pattern)
     involved = candidates.union(files.where(F.col("file_path") == probe).select("file_path")).distinct()
     wanted = layouts.join(involved, "file_path", "left_semi")
-    checked = _statement_stream(spark, root, wanted)
+    checked = _statement_stream(spark, root, wanted, max_files)
     keys = (checked.select(
         "file_path", "date",
         truncate_amount_text(F.col("amount_text")).alias("amount_int"),

@@ -42,8 +42,8 @@ def test_latest_snapshots_and_report_survive_restart(spark, small, workdir):
         pq.write_table(part, os.path.join(folder, f"part-{i}.parquet"))
         if i == 0:
             pq.write_table(part.slice(0, 5), os.path.join(folder, f"part-{i}-again.parquet"))
-        latest = jobs.run_latest_snapshots(spark, root, run_latest)
-        report = jobs.run_balance_report(spark, root, run_report)
+        latest = jobs.run_latest_snapshots(spark, root, run_latest, max_files=1)
+        report = jobs.run_balance_report(spark, root, run_report, max_files=1)
     assert _rows(latest) == _rows(balances.latest_snapshot_per_file(spark, small))
     assert _rows(report) == _rows(balances.balance_report(spark, small))
 
