@@ -106,3 +106,12 @@ def test_display(spark):
     assert rows[1]["amount"] == "$1,234.56" and rows[1]["date"] == "2023-12-19"
     assert rows[3]["amount"] == "$-250.75"
     assert rows[7]["account_type"] == ""
+
+
+def test_snapshot_staleness(spark):
+    manifest, files, lines, _ = _tables(spark)
+    newest = bal.newest_row_per_file(typed_snapshot_rows(lines), files)
+    got = {r["file_path"]: r["days_stale"] for r in bal.snapshot_staleness(newest, files).collect()}
+    assert got["checking.csv"] == (dt.date(2024, 1, 1) - dt.date(2023, 12, 19)).days
+    assert got["mixed.csv"] == (dt.date(2024, 1, 1) - dt.date(2023, 9, 2)).days
+    assert "empty.csv" not in got
