@@ -138,3 +138,27 @@ def test_formatting(spark):
     assert got == ["$1,234.50", "$-250.75", "$0.00", "$-1,234,567.13"]
     d = spark.createDataFrame([(0.125,), (-0.125,), (1.5,), (33.333333,)], "v double")
     assert [r[0] for r in d.select(format_fixed("v")).collect()] == ["0.12", "-0.12", "1.50", "33.33"]
+
+
+def test_dates_match_python_strptime(spark):
+    """Random day, month and year texts, padded or not, against strptime."""
+    import random
+    rng = random.Random(11)
+    formats = ["%Y-%m-%d", "%m/%d/%Y", "%d/%m/%Y", "%d.%m.%Y", "%Y%m%d"]
+    rows = []
+    for _ in range(400):
+        fmt = rng.choice(formats)
+        y, m, d = rng.randint(1990, 2030), rng.randint(0, 13), rng.randint(0, 32)
+        pad = rng.random() < 0.7 or fmt == "%Y%m%d"
+        mm = f"{m:02d}" if pad else str(m)
+        dd = f"{d:02d}" if pad else str(d)
+        text = (fmt.replace("%Y", str(y)).replace("%m", mm).replace("%d", dd))
+        try:
+            want = dt.datetime.strptime(text, fmt).date()
+        except ValueError:
+            want = None
+        rows.append((text, fmt, want))
+    df = spark.createDataFrame(rows, "t string, f string, want date")
+    got = df.select("t", "f", "want", parsing.parse_date("t", F.col("f")).alias("d")).collect()
+    bad = [(r["t"], r["f"], r["want"], r["d"]) for r in got if r["d"] != r["want"]]
+    assert not bad, bad[:5]
