@@ -8,7 +8,7 @@ import threading
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _ship_lock = threading.Lock()
 _shipped: set[str] = set()
@@ -95,3 +95,30 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder name below the checkpoint root for one run."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
+
+
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Have the driver's JVM delete a folder that this run made when it ends."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(hadoop_path)
+
+
+def materialize(df: DataFrame, purpose: str, **options: str) -> DataFrame:
+    """``df`` written as a Parquet table below the checkpoint root and read back.
+
+    It cuts the lineage: a lost executor costs a reread of files instead of a
+    new run of everything before.  The shuffle files that the write needed go
+    as soon as it ends, and the table itself goes when the session's JVM does.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup, "false")
+    spark.conf.set(cleanup, "true")
+    try:
+        df.write.options(**options).parquet(path)
+    finally:
+        spark.conf.set(cleanup, before)
+    delete_on_exit(spark, path)
+    return spark.read.schema(df.schema).parquet(path)
