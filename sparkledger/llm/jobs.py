@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.llm import mixing, token_files
+from sparkledger.llm import contamination, mixing, token_files
 from sparkledger.session import materialize
 
 END_ID = 2
@@ -36,3 +36,11 @@ def mix_corpus(spark: SparkSession, folder: str) -> DataFrame:
     mixed = mixing.apply_plan(sized, mixing.mixing_plan(sized))
     return mixed.select("doc_id", "size", "source_size", "target",
                         (F.col("copies") * F.col("size")).alias("taken"), "source", "copies")
+
+
+def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many words lie in benchmark passages, and of which items."""
+    found = contamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+                        (F.col("n_hit") > 0).alias("contaminated"))
