@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.llm import contamination, mixing, token_files
+from sparkledger.llm import contamination, mixing, repeats, token_files
 from sparkledger.session import materialize
 
 END_ID = 2
@@ -44,3 +44,9 @@ def find_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
                         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how many words go as repeats of earlier documents, and a digest of the rest."""
+    return repeats.remove_repeats(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
