@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.llm import contamination, mixing, repeats, token_files
+from sparkledger.llm import contamination, mixing, near_duplicates, quality, repeats, token_files
 from sparkledger.session import materialize
 
 END_ID = 2
+GOOD_QUALITY = 0.7
+TOXIC = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -50,3 +52,22 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: how many words go as repeats of earlier documents, and a digest of the rest."""
     return repeats.remove_repeats(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates of each document, and whether it is the one to keep."""
+    classes = near_duplicates.near_duplicate_classes(_table(spark, folder, "documents"))
+    return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
+
+
+def _held_out() -> Column:
+    """Documents whose labels only measure the classifiers."""
+    return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is of good quality."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    scored = quality.quality_scores(docs.select("doc_id", "text"), labels, ~_held_out())
+    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))

@@ -62,23 +62,37 @@ class Words:
         return out
 
 
+#: White space is 0, letters and all non-ASCII bytes are 1, digits 2, other signs 3.
+KIND = np.full(256, 3, dtype=np.uint8)
+KIND[128:] = KIND[65:91] = KIND[97:123] = 1
+KIND[48:58] = 2
+KIND[:33] = 0
+
+
 def find_words(texts: pa.Array) -> Words:
     """The words of a string array; null texts have none."""
+    return _find(texts, (~SPACE).astype(np.uint8))
+
+
+def find_tokens(texts: pa.Array) -> Words:
+    """Longest runs of letters, of digits or of other signs."""
+    return _find(texts, KIND)
+
+
+def _find(texts: pa.Array, kinds: np.ndarray) -> Words:
+    """Longest runs of bytes of one kind other than 0."""
     texts = texts.cast(pa.large_string()).fill_null("")
     bounds = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
     low, high = int(bounds[0]), int(bounds[-1])
     raw = texts.buffers()[2]
     data = np.frombuffer(raw, dtype=np.uint8)[low:high] if raw is not None and high > low else np.zeros(0, np.uint8)
     bounds = bounds - low
-    solid = ~SPACE[data]
-    cut = np.zeros(len(data) + 1, dtype=bool)   # a text starts here, so a word can't run on
-    cut[bounds] = True
-    before = np.zeros(len(data), dtype=bool)
-    before[1:] = solid[:-1]
-    starts = np.flatnonzero(solid & (~before | cut[:-1]))
-    after = np.zeros(len(data), dtype=bool)
-    after[:-1] = solid[1:]
-    ends = np.flatnonzero(solid & (~after | cut[1:])) + 1
+    kind = kinds[data]
+    edge = np.ones(len(data) + 1, dtype=bool)
+    edge[1:-1] = kind[1:] != kind[:-1]
+    edge[bounds] = True   # a run ends with its text
+    starts = np.flatnonzero(edge[:-1] & (kind > 0))
+    ends = np.flatnonzero(edge[1:] & (kind > 0)) + 1
     first = np.searchsorted(starts, bounds)
     row = np.repeat(np.arange(len(texts)), np.diff(first))
     return Words(data, starts, ends, first, row)
