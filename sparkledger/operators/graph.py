@@ -6,32 +6,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component``: each node labelled with the smallest node id
     reachable from it (code-point order of the ids).
 
     Minimum-label propagation with pointer jumping: every round each node takes
     the smallest label among itself and its neighbours, then the label of its
     label.  Each round is one join and one grouped ``min``; the labels are
-    checkpointed so lineage stays short, and the loop stops when no label
-    changes (a count on the driver).
+    checkpointed so lineage stays short, and the loop stops only when no label
+    changes.
     """
     und = (edges.select("src", "dst")
            .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
            .where(F.col("src") != F.col("dst")).distinct().checkpoint())
-    labels = (und.select(F.col("src").alias("node")).distinct()
-              .withColumn("component", F.col("node")).checkpoint())
-    for _ in range(max_rounds):
+    labels = und.groupBy(F.col("src").alias("node")).agg(
+        F.least(F.min("dst"), F.col("src")).alias("component")).checkpoint()
+    while True:
         spread = und.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "component")
-        nxt = labels.unionByName(spread).groupBy("node").agg(F.min("component").alias("component"))
-        jump = nxt.join(nxt.select(F.col("node").alias("component"),
-                                   F.col("component").alias("_up")), "component", "left")
-        nxt = jump.select("node", F.least("component", F.coalesce("_up", "component"))
-                          .alias("component")).checkpoint()
-        changed = (nxt.join(labels.withColumnRenamed("component", "_old"), "node")
-                   .where(F.col("component") != F.col("_old")).limit(1).count())
-        labels = nxt
-        if changed == 0:
-            break
-    return labels
+            F.col("dst").alias("node"), F.col("component").alias("next"))
+        best = (spread.groupBy("node").agg(F.min("next").alias("next")).join(labels, "node")
+                .select("node", "component", F.least("next", "component").alias("next")))
+        up = labels.select(F.col("node").alias("next"), F.col("component").alias("_up"))
+        step = best.join(up, "next").select("node", "component", F.least("next", "_up").alias("next")).checkpoint()
+        labels = step.select("node", F.col("next").alias("component"))
+        if step.where(F.col("component") != F.col("next")).isEmpty():
+            return labels
