@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.llm import contamination, mixing, near_duplicates, quality, repeats, token_files
+from sparkledger.llm import contamination, mixing, near_duplicates, quality, repeats, token_files, toxicity
 from sparkledger.session import materialize
 
 END_ID = 2
@@ -71,3 +71,11 @@ def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     scored = quality.quality_scores(docs.select("doc_id", "text"), labels, ~_held_out())
     return scored.select("doc_id", _held_out().alias("held_out"), "score",
                          (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is toxic."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    scored = toxicity.toxicity_scores(docs.select("doc_id", "text"), labels, ~_held_out())
+    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+                         (F.col("score") >= TOXIC).cast("int").alias("predicted"))
