@@ -27,6 +27,7 @@ from sparkledger.session import materialize, ship_package
 
 MAX_LABELLED = 20_000     # labelled documents that are learned, by a hash of their id
 MAX_TERMS = 5_000         # most telling terms kept
+LEAST_SHARE = 0.01        # of the toxic documents, that a term must be in
 STEMS = (4, 8)            # letters of a stem
 CONTEXT = 60              # characters on each side of a match
 _CACHED_WORDS = 300_000
@@ -152,20 +153,32 @@ def text_features(text: str | None, matcher: Matcher) -> list[float]:
 def learn_lexicon(rows: DataFrame) -> tuple[list[str], list[str], frozenset[str]]:
     """Words, stems, and harmless words that look like misspellings of them.
 
-    ``rows`` has ``doc_id, text, toxic``.  A term is kept if its surplus in toxic
-    documents is beyond chance for the number of candidates.  Stems are for
+    ``rows`` has ``doc_id, text, toxic``.  Evidence is the number of different
+    words that come before a term, so copies of a text add none.  A term is kept
+    if its surplus in toxic documents is beyond chance for the number of candidates.  Stems are for
     families whose single words are too rare; a stem that only repeats one
     word is left out.
     """
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}\p{M}\p{N}_]+"))
-    seen = rows.select("toxic", F.explode(words).alias("word")).where(F.length("word").between(3, 40))
+    words = F.split(F.concat(F.lit(" "), F.lower("text")), r"[^\p{L}\p{M}\p{N}_]+")
+    uses = F.transform(F.sequence(F.lit(1), F.size("words") - 1), lambda k: F.struct(
+        F.get("words", k).alias("word"), F.get("words", k - 1).alias("before")))
+    seen = (rows.select("toxic", words.alias("words")).where(F.size("words") > 1)
+            .select("toxic", F.explode(uses).alias("use")).select("toxic", "use.*").where(F.length("word").between(3, 40))
+            .groupBy("word", "before").agg(F.min("toxic").alias("toxic")))
     counts = materialize(seen.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")), "word-counts")
-    n, bad = rows.agg(F.count("*"), F.sum("toxic")).first()
+    n, bad = counts.agg(F.sum("n"), F.sum("bad")).first()
     if not bad or bad == n:
         return [], [], frozenset()
+    toxic_texts = rows.where("toxic = 1").count()
     surplus = F.col("bad") * F.log(F.col("bad") / F.col("n") * (n / bad))
-    telling = lambda df: (df.where((F.col("bad") >= 3) & (F.col("bad") >= 0.9 * F.col("n")) & (surplus > np.log(df.count() + 1)))
-                          .orderBy(F.desc(surplus), "term").limit(MAX_TERMS))
+    least = max(3, LEAST_SHARE * toxic_texts)
+
+    def telling(candidates: DataFrame) -> DataFrame:
+        candidates = candidates.where(F.col("n") >= 3)
+        beyond_chance = surplus > np.log(candidates.count() + 1) + 3
+        return (candidates.where((F.col("bad") >= least) & (F.col("bad") >= 0.9 * F.col("n")) & beyond_chance)
+                .orderBy(F.desc(surplus), "term").limit(MAX_TERMS))
+
     whole = [r.term for r in telling(counts.withColumnRenamed("word", "term")).select("term").collect()]
     prefixes = F.transform(F.sequence(F.lit(STEMS[0]), F.lit(STEMS[1])), lambda k: F.substring("word", F.lit(1), k))
     families = (counts.select(F.explode(F.array_distinct(prefixes)).alias("term"), "word", "bad", "n")
