@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.llm import contamination, mixing, near_duplicates, quality, repeats, token_files, toxicity
+from sparkledger.llm import contamination, main_text, mixing, near_duplicates, quality, repeats, token_files, toxicity
 from sparkledger.session import materialize
 
 END_ID = 2
@@ -79,3 +79,9 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.toxicity_scores(docs.select("doc_id", "text"), labels, ~_held_out())
     return scored.select("doc_id", _held_out().alias("held_out"), "score",
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"))
+
+
+def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    found = main_text.main_texts(_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
