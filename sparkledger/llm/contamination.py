@@ -129,5 +129,5 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW) -
     found = find_passages(docs.select("doc_id", "text", F.xxhash64("text").alias("_hash")),
                           items.select("item_id", "text"), window)
     leaked = materialize(found.select(F.col("doc_id").alias("_doc"), "_hash").distinct(), "leaked")
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(F.col("_doc")) & (F.xxhash64(docs["text"]) == F.col("_hash")),
-                     "left_anti")
+    same_text = F.xxhash64(docs["text"]) == leaked["_hash"]
+    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["_doc"]) & same_text, "left_anti")

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.llm import contamination, main_text, mixing, near_duplicates, quality, repeats, token_files, toxicity
+from sparkledger.llm import contamination, main_text, mixing, near_duplicates, quality, repeats, token_files, toxicity, vector_links
 from sparkledger.session import materialize
 
 END_ID = 2
@@ -60,7 +60,7 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return classes.withColumn("kept", F.col("doc_id") == F.col("class_id"))
 
 
-def _held_out() -> Column:
+def held_out() -> Column:
     """Documents whose labels only measure the classifiers."""
     return F.crc32(F.col("doc_id").cast("string")) % 4 == 2
 
@@ -68,16 +68,16 @@ def _held_out() -> Column:
 def score_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is of good quality."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    scored = quality.quality_scores(docs.select("doc_id", "text"), labels, ~_held_out())
-    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+    scored = quality.quality_scores(docs.select("doc_id", "text"), labels, ~held_out())
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"))
 
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is toxic."""
     docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
-    scored = toxicity.toxicity_scores(docs.select("doc_id", "text"), labels, ~_held_out())
-    return scored.select("doc_id", _held_out().alias("held_out"), "score",
+    scored = toxicity.toxicity_scores(docs.select("doc_id", "text"), labels, ~held_out())
+    return scored.select("doc_id", held_out().alias("held_out"), "score",
                          (F.col("score") >= TOXIC).cast("int").alias("predicted"))
 
 
@@ -85,3 +85,9 @@ def extract_pages(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     found = main_text.main_texts(_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many vectors are nearly the same as each vector, and which one stands for them."""
+    found = vector_links.vector_links(_table(spark, folder, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))

@@ -112,3 +112,13 @@ def apply_plan(sized: DataFrame, plan: DataFrame) -> DataFrame:
     return (_with_source(sized, plan)
             .withColumn("copies", F.when(F.col("size") > 0, F.col("epochs") + again).otherwise(F.lit(0)).cast("int"))
             .drop("epochs", "last_key"))
+
+
+def mix_documents(docs: DataFrame, **options) -> DataFrame:
+    """The mix itself: rows of ``docs``, each as often as the plan takes it."""
+    sized = docs.select("source", word_count(F.col("text")).alias("size"),
+                        mixing_key(F.col("doc_id"), F.col("text")).alias("mixing_key"),
+                        F.struct("*").alias("document"))
+    plan = mixing_plan(materialize(sized.drop("document"), "sizes"), **options)
+    return (apply_plan(sized, plan).where("copies > 0")
+            .select("document", F.explode(F.sequence(F.lit(1), "copies"))).select("document.*"))

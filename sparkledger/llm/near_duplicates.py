@@ -159,6 +159,6 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``docs`` with one document, the one with the smallest id, of each class."""
-    dropped = (near_duplicate_classes(docs, threshold).where("doc_id != class_id")
-               .select(F.col("doc_id").alias("_dropped")).distinct())
-    return docs.join(materialize(dropped, "dropped"), F.col("doc_id") == F.col("_dropped"), "left_anti")
+    classes = near_duplicate_classes(docs, threshold)
+    dropped = materialize(classes.where("doc_id != class_id").select("doc_id").distinct(), "dropped")
+    return docs.join(dropped, docs["doc_id"] == dropped["doc_id"], "left_anti")

@@ -11,7 +11,7 @@ to.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -166,9 +166,9 @@ def fit_network(x: np.ndarray, y: np.ndarray, hidden: int = 32, epochs: int = 40
     return net
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
-                   max_labelled: int = MAX_LABELLED) -> DataFrame:
-    """``docs`` with ``score``, the probability that a text is of good quality.
+def quality_model(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
+                  max_labelled: int = MAX_LABELLED) -> Callable[[Column], Column]:
+    """A function from a text column to the probability that a text is of good quality.
 
     ``labels`` has ``doc_id, quality`` (1 good, 0 bad); only labels for which
     ``usable`` holds are learned, at most ``max_labelled`` of them.  The word
@@ -195,7 +195,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     learned = sorted(rows.select("doc_id", "text", "quality")
                      .mapInArrow(describe, f"doc_id {kind}, quality int, vector binary").collect())
     if not learned:
-        return docs.withColumn("score", F.lit(0.5))
+        return lambda text: F.lit(0.5)
     x = np.stack([np.frombuffer(r.vector, dtype=np.float32) for r in learned]).astype(np.float64)
     network = spark.sparkContext.broadcast(fit_network(x, np.array([r.quality for r in learned], dtype=np.float64)))
 
@@ -205,4 +205,10 @@ def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column | None = N
         found = [network.value(document_vectors(part.column("text"), table.value)) for part in slices(batch)]
         return pa.array(np.concatenate(found) if found else [], pa.float64())
 
-    return docs.withColumn("score", score(F.col("text").cast("string")))
+    return lambda text: score(text.cast("string"))
+
+
+def quality_scores(docs: DataFrame, labels: DataFrame, usable: Column | None = None,
+                   max_labelled: int = MAX_LABELLED) -> DataFrame:
+    """``docs`` with the ``score`` of ``quality_model``, in place of any column of that name."""
+    return docs.withColumn("score", quality_model(docs, labels, usable, max_labelled)(F.col("text")))
