@@ -24,6 +24,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ from sparkledger.session import materialize, ship_package
 
 BLOCK_IDS = 1 << 16
 #: A worker forgets its known words when their ids number more than this.
-CACHED_IDS = 4_000_000
+CACHED_IDS = 3_000_000
 
 BLOCK_SCHEMA = ("shard int, block int, first_id long, n_ids int, bits int, payload binary, "
                 "doc_ids array<long>, doc_starts array<int>")
@@ -103,46 +104,55 @@ class TextEncoder:
     def _forget(self) -> None:
         self.inner: dict[str, int] = {}     # words after a space
         self.leading: dict[str, int] = {}   # words that begin a text
-        self.pool = np.zeros(1 << 16, dtype=np.uint32)
-        self.used = 0
-        self.begin: list[int] = []
-        self.size: list[int] = []
-
-    def _add(self, ids: np.ndarray) -> int:
-        if self.used + len(ids) > len(self.pool):
-            self.pool = np.concatenate([self.pool, np.zeros(max(len(self.pool), len(ids)), np.uint32)])
-        self.pool[self.used:self.used + len(ids)] = ids
-        self.begin.append(self.used)
-        self.size.append(len(ids))
-        self.used += len(ids)
-        return len(self.begin) - 1
-
-    def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype=np.uint32)
-                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _encode_inner(self, words: list[str]) -> list[np.ndarray]:
+        self.pool = np.zeros(1 << 16, dtype=np.uint32)    # the ids of all known words
+        self.edges = np.zeros(1 << 14, dtype=np.int64)    # where each word's ids begin, and the last end
+        self.entries = 0
+
+    def _add(self, ids: np.ndarray, sizes: np.ndarray) -> int:
+        """Take up words, given their ids one after the other; returns the first one's entry."""
+        used, first = self.edges[self.entries], self.entries
+        while used + len(ids) > len(self.pool):
+            self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
+        while first + len(sizes) >= len(self.edges):
+            self.edges = np.concatenate([self.edges, np.zeros_like(self.edges)])
+        self.pool[used:used + len(ids)] = ids
+        self.edges[first + 1:first + 1 + len(sizes)] = used + np.cumsum(sizes)
+        self.entries += len(sizes)
+        return first
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts and how many each has."""
+        lists = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        return np.fromiter(chain.from_iterable(lists), np.uint32, int(sizes.sum())), sizes
+
+    def _encode_inner(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """All words in one text; the ids that open a word show where each begins."""
-        ids = self._encode([" " + " ".join(words)])[0]
+        ids, _ = self._encode([" " + " ".join(words)])
         opens = np.flatnonzero(self.opens_word[ids])
         if len(opens) != len(words) or opens[0] != 0:
             return self._encode([" " + w for w in words])
-        return np.split(ids, opens[1:])
-
-    def _entries(self, words: list[str], known: dict[str, int], encode) -> np.ndarray:
-        """The pool entry of each word; -1 if white space at its edge could join its neighbour's."""
-        new = [w for w in words if w not in known]
-        whole = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        known.update(dict.fromkeys(new, -1))
-        if whole:
-            known.update(zip(whole, map(self._add, encode(whole))))
-        return np.fromiter((known[w] for w in words), np.int64, len(words))
+        return ids, np.diff(np.append(opens, len(ids)))
+
+    def _find(self, words: list[str], known: dict[str, int], encode) -> np.ndarray:
+        """The entry of each word; -1 if white space at its edge could join its neighbour's."""
+        found = np.fromiter(map(known.get, words, repeat(-2)), np.int64, len(words))
+        new = np.flatnonzero(found == -2)
+        if len(new):
+            fits = np.array([w != "" and not (w[0].isspace() or w[-1].isspace()) for w in map(words.__getitem__, new)])
+            found[new] = -1
+            whole = new[fits]
+            if len(whole):
+                texts = [words[i] for i in whole]
+                found[whole] = self._add(*encode(texts)) + np.arange(len(whole))
+            known.update(zip(map(words.__getitem__, new), found[new].tolist()))
+        return found
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids one after the other, and the number of ids of each text."""
         texts = texts.cast(pa.large_string()).fill_null("")
         n = len(texts)
-        if self.used > CACHED_IDS:
+        if self.edges[self.entries] > CACHED_IDS:
             self._forget()
         if self.by_word:
             parts = pc.split_pattern(texts, " ")
@@ -158,7 +168,7 @@ class TextEncoder:
             for where, known, encode in ((inner, self.inner, self._encode_inner), (~inner, self.leading, self._encode)):
                 used = np.unique(codes[where])
                 table = np.full(len(words), -1, dtype=np.int64)
-                table[used] = self._entries([words[i] for i in used], known, encode)
+                table[used] = self._find([words[i] for i in used], known, encode)
                 entry[where] = table[codes[where]]
             row = np.repeat(np.arange(n), np.diff(edges))
             whole = np.unique(row[entry < 0])
@@ -167,19 +177,31 @@ class TextEncoder:
         else:
             whole = np.arange(n)
             entry = row = np.zeros(0, dtype=np.int64)
-        extra = self._encode(texts.take(pa.array(whole)).to_pylist()) if len(whole) else []
-        if extra:
-            entry = np.concatenate([entry, [self._add(ids) for ids in extra]])
+        if len(whole):
+            extra = self._encode(texts.take(pa.array(whole)).to_pylist())
+            entry = np.concatenate([entry, self._add(*extra) + np.arange(len(whole))])
             row = np.concatenate([row, whole])
             order = np.argsort(row, kind="stable")
             entry, row = entry[order], row[order]
-        size = np.array(self.size, dtype=np.int64)[entry]
-        begin = np.array(self.begin, dtype=np.int64)[entry]
+        begin = self.edges[entry]
+        size = self.edges[entry + 1] - begin
         offset = np.cumsum(size) - size
         ids = self.pool[np.repeat(begin - offset, size) + np.arange(int(size.sum()))]
         return ids, np.bincount(row, weights=size, minlength=n).astype(np.int64)
 
 
+_encoders: dict[int, TextEncoder] = {}
+
+
+def _encoder(tokenizer_json: str) -> TextEncoder:
+    """This worker's encoder; the words it knows serve all tasks."""
+    key = zlib.crc32(tokenizer_json.encode())
+    if key not in _encoders:
+        _encoders.clear()
+        _encoders[key] = TextEncoder(tokenizer_json)
+    return _encoders[key]
+
+
 def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, *, id_column: str = "doc_id",
                      text_column: str = "text", block_ids: int = BLOCK_IDS) -> DataFrame:
     """The token table of ``docs``: every whole text's ids and ``end_id``.
@@ -197,7 +219,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, *, id_co
     bits = max(Tokenizer.from_str(tokenizer.value).get_vocab_size() - 1, end_id, 1).bit_length()
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(tokenizer.value)
+        encoder = _encoder(tokenizer.value)
         shard, block, first, held, n_held = TaskContext.get().partitionId(), 0, 0, [], 0
 
         def close() -> pa.RecordBatch:
