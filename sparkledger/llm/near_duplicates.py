@@ -10,8 +10,9 @@ dropped once its next arrival comes after all registers are settled.
 Documents whose registers agree in a whole band are candidates, and those with
 an exact Jaccard similarity of at least the threshold are linked.  Large
 groups of copies never meet pairwise: documents with one shingle set are one
-node, each band first compares its documents with the smallest id only, and
-then just those pairs that this left in different classes.
+node, each band first compares its documents with one of them only, and then
+just those pairs that this left in different classes and that have enough
+shingles which are not theirs alone.
 """
 
 from __future__ import annotations
@@ -20,17 +21,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.llm.words import Words, find_words, mix, shingle_hashes, slices
 from sparkledger.operators.graph import connected_components
+from sparkledger.operators.sizing import broadcast_if_small
 from sparkledger.session import materialize, ship_package
 
 SHINGLE = 5
 THRESHOLD = 0.8
 #: Two documents at the threshold share a band with probability 0.999.
 BANDS, ROWS = 24, 6
+#: Most document ids that are broadcast, 8 bytes each: 16 MB, or about 64 MB as a
+#: hash table.  More are joined by a shuffle.
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def text_shingles(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -105,6 +110,21 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "shingles"])
 
 
+def _sizes(sets: DataFrame) -> DataFrame:
+    """``node, n, known``: the shingles of each document, and how many of them any other has."""
+    holders = (sets.select("doc_id", F.explode("shingles").alias("shingle"))
+               .groupBy("shingle").agg(F.min("doc_id").alias("node"), F.count("*").alias("n")))
+    alone = holders.where("n = 1").groupBy("node").agg(F.count("*").alias("alone"))
+    return (sets.select(F.col("doc_id").alias("node"), F.size("shingles").alias("n")).join(alone, "node", "left")
+            .select("node", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("known")))
+
+
+def _may_link(threshold: float) -> Column:
+    """False if two documents can't be similar enough even if they share all shingles that they don't have alone."""
+    most = F.least("src_known", "dst_known")
+    return most >= threshold * (F.col("src_n") + F.col("dst_n") - most) - 1e-9
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
     """Those pairs ``src, dst`` whose sets have at least the threshold's Jaccard similarity."""
     both = (pairs.join(sets.toDF("src", "_a"), "src").join(sets.toDF("dst", "_b"), "dst")
@@ -128,27 +148,40 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
     same = signed.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("node"))
     nodes = materialize(signed.join(same, ["set_a", "set_b"]), "nodes")
     members = nodes.where("doc_id = node").select("node", F.explode(F.array_distinct("bands")).alias("band"))
-    buckets = members.groupBy("band").agg(F.min("node").alias("head"), F.count("*").alias("n")).where("n > 1")
-    shared = materialize(members.join(buckets, "band").select("band", "node", "head"), "shared-bands")
-    wanted = shared.select(F.col("node").alias("doc_id")).distinct()
+    buckets = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    shared = materialize(members.join(buckets, "band"), "shared-bands")
+    # Where few documents share a band, only their texts move on.
+    wanted = broadcast_if_small(materialize(shared.select(F.col("node").alias("doc_id")).distinct(), "candidates"),
+                                MAX_BROADCAST_IDS)
     sets = materialize(named.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                        .mapInArrow(_sets, "doc_id long, shingles array<long>"), "shingle-sets")
 
-    stars = shared.where("node != head").select(F.col("node").alias("src"), F.col("head").alias("dst")).distinct()
+    sizes = materialize(_sizes(sets), "set-sizes")
+    src, dst = sizes.toDF("src", "src_n", "src_known"), sizes.toDF("dst", "dst_n", "dst_known")
+    # The head of a band is the document with the smallest share of shingles of its
+    # own: in a group of edited copies the least edited one, which most others resemble.
+    heads = materialize(shared.join(sizes, "node").groupBy("band")
+                        .agg(F.min(F.struct(1 - F.col("known") / F.col("n"), "node")).alias("_head"))
+                        .select("band", F.col("_head.node").alias("head")), "heads")
+    stars = (shared.join(heads, "band").where("node != head")
+             .select(F.col("node").alias("src"), F.col("head").alias("dst")).distinct()
+             .join(src, "src").join(dst, "dst").where(_may_link(threshold)).select("src", "dst"))
     links = materialize(_linked(stars, sets, threshold), "links")
     first = connected_components(links)
     # What is left to compare: documents that share a band but not a class.
     # In each band the largest class stays on one side, so it never meets itself.
-    classed = materialize(shared.join(first, "node", "left")
+    classed = materialize(shared.join(heads, "band").join(first, "node", "left")
                           .select("band", "node", "head", F.coalesce("component", "node").alias("component")), "classed")
-    sizes = classed.groupBy("band", "component").agg(F.count("*").alias("n"))
-    main = (sizes.groupBy("band").agg(F.max(F.struct("n", "component")).alias("_main"), F.count("*").alias("_classes"))
+    main = (classed.groupBy("band", "component").agg(F.count("*").alias("n"))
+            .groupBy("band").agg(F.max(F.struct("n", "component")).alias("_main"), F.count("*").alias("_classes"))
             .where("_classes > 1").select("band", F.col("_main.component").alias("main")))
     open_bands = classed.join(main, "band")
-    others = open_bands.where("component != main").select("band", F.col("node").alias("src"), F.col("component").alias("_c"))
-    rest = (others.join(open_bands.select("band", F.col("node").alias("dst"), "component", "main", "head"), "band")
-            .where((F.col("_c") != F.col("component")) & ((F.col("component") == F.col("main")) | (F.col("src") < F.col("dst"))))
-            .where((F.col("src") != F.col("head")) & (F.col("dst") != F.col("head")))
+    others = (open_bands.where("component != main and node != head")
+              .select("band", F.col("node").alias("src"), F.col("component").alias("src_class")).join(src, "src"))
+    members = (open_bands.where("node != head")
+               .select("band", F.col("node").alias("dst"), F.col("component").alias("dst_class"), "main").join(dst, "dst"))
+    once = (F.col("dst_class") == F.col("main")) | (F.col("src") < F.col("dst"))
+    rest = (others.join(members, "band").where((F.col("src_class") != F.col("dst_class")) & once & _may_link(threshold))
             .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
     more = _linked(rest, sets, threshold)
     classes = (nodes.select("doc_id", "node").distinct().join(connected_components(links.unionByName(more)), "node", "left")
