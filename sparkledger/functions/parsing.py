@@ -29,7 +29,6 @@ DAY_GROUP = r"(?<d>3[01]|[12][0-9]|0[1-9]|[1-9])"
 DEFAULT_DATE_FORMAT = "%Y-%m-%d"
 
 MONEY = "decimal(18,2)"
-EXACT = "decimal(38,18)"
 
 
 # Characters that trimming removes from both ends of a cell.
@@ -70,11 +69,20 @@ def parse_amount(c, dtype: str = MONEY) -> Column:
 def truncate_amount_text(c) -> Column:
     """Whole amount, truncated toward zero from the exact value of the text.
 
-    ``-12.99`` gives -12, ``12.999`` gives 12, ``1e2`` gives 100.  The text is
-    read as a wide decimal first, so no rounding happens before truncation.
+    ``-12.99`` gives -12, ``12.999`` gives 12, ``1e2`` gives 100.  The digits
+    before the point, which an exponent moves, are cut from the text, so no
+    rounding happens whatever the number of decimals.  NULL beyond a bigint.
     """
     t = amount_text(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast(EXACT).try_cast("bigint"))
+    part = lambda k: F.regexp_extract(t, r"^([+-]?)([0-9]*)\.?([0-9]*)(?:[eE]([+-]?[0-9]+))?$", k)
+    whole = F.regexp_replace(part(2), "^0+", "")
+    digits = F.concat(part(2), part(3))
+    shift = F.coalesce(part(4).try_cast("int"), F.lit(0))
+    # 400 digits are more than any finite double has.
+    length = F.least(F.length(part(2)) + F.greatest(shift, F.lit(-10_000)), F.lit(400))
+    moved = F.rpad(F.substring(digits, F.lit(1), F.greatest(length, F.lit(0))), F.greatest(length, F.lit(0)), F.lit("0"))
+    kept = F.when(part(4) == "", whole).otherwise(moved)
+    return F.when(t.rlike(NUMBER_PATTERN), F.concat(part(1), F.lit("0"), kept).try_cast("bigint"))
 
 
 def truncate_amount(c) -> Column:

@@ -41,17 +41,27 @@ def _is_consonant(word: str, i: int) -> bool:
     ch = word[i]
     if ch in VOWELS:
         return False
-    if ch == "y":
-        return i == 0 or not _is_consonant(word, i - 1)
-    return True
+    if ch != "y":
+        return True
+    first = i   # a run of y alternates, beginning as a consonant after a vowel or at the start
+    while first > 0 and word[first - 1] == "y":
+        first -= 1
+    return (first == 0 or word[first - 1] in VOWELS) == ((i - first) % 2 == 0)
+
+
+def _consonants(word: str):
+    """Whether each letter is a consonant, in order."""
+    before = False
+    for ch in word:
+        before = ch not in VOWELS and (ch != "y" or not before)
+        yield before
 
 
 def _measure(stem: str) -> int:
     """Number of vowel-consonant sequences, Porter's m."""
     m = 0
     prev_vowel = False
-    for i in range(len(stem)):
-        cons = _is_consonant(stem, i)
+    for cons in _consonants(stem):
         if cons and prev_vowel:
             m += 1
         prev_vowel = not cons
@@ -59,7 +69,7 @@ def _measure(stem: str) -> int:
 
 
 def _has_vowel(stem: str) -> bool:
-    return any(not _is_consonant(stem, i) for i in range(len(stem)))
+    return not all(_consonants(stem))
 
 
 def _ends_double_consonant(word: str) -> bool:

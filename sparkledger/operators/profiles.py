@@ -44,7 +44,7 @@ def profile(df: DataFrame, group: str, amount: str = "amount", date: str = "date
         F.date_format(F.max(date), "yyyy-MM-dd").alias("date_max"),
         F.count(amount).alias("n"),
         (F.count(F.lit(1)) - F.count(amount)).alias("n_null"),
-        F.avg(amount).cast("double").alias("mean"),
+        F.try_divide(F.sum(amount).cast("double"), F.count(amount)).alias("mean"),
         F.stddev_samp(F.col(amount).cast("double")).alias("sd"),
         F.min(amount).cast("double").alias("min"),
         F.max(amount).cast("double").alias("max"),

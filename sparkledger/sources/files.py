@@ -24,9 +24,6 @@ from ..functions.patterns import matches_glob, reader_for
 
 CSV_READ = {"escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
 
-# Widest export row the CSV scan keeps, in cells.
-MAX_CELLS = 64
-
 AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
 
@@ -119,16 +116,19 @@ def read_mapped_csv(spark: SparkSession, path: str, mapping: DataFrame) -> DataF
 
 def _csv_exports(spark: SparkSession, folder: str, paths: list[str]) -> tuple[DataFrame, DataFrame]:
     """Header and rows of CSV exports, every cell as text."""
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(MAX_CELLS)])
-    raw = _scan_order(spark.read.options(**CSV_READ).option("header", "false").schema(schema)
-                      .csv([os.path.join(folder, p) for p in paths]))
-    cells = F.array(*[F.col(f"c{i}") for i in range(MAX_CELLS)])
+    targets = [os.path.join(folder, p) for p in paths]
+    # No row has more cells than its line has commas, plus one.
+    widest = spark.read.text(targets).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
+    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(widest)])
+    raw = _scan_order(spark.read.options(**CSV_READ).option("header", "false").schema(schema).csv(targets))
+    cells = F.array(*[F.col(f"c{i}") for i in range(widest)])
     rows = raw.select(_decoded(_relative("_metadata.file_path", folder)).alias("file_path"),
                       "_block", "_seq", cells.alias("_cells"))
     first = rows.groupBy("file_path").agg(F.min(F.struct("_block", "_seq")).alias("_first"))
     tagged = rows.join(first, "file_path").withColumn(
         "_is_header", F.struct("_block", "_seq") == F.col("_first"))
-    width = F.size(F.filter(F.col("_cells"), lambda x: x.isNotNull()))
+    named = F.transform(F.col("_cells"), lambda x, i: F.when(x.isNotNull(), i + 1))
+    width = F.coalesce(F.array_max(named), F.lit(1))   # up to the last column with a name
     headers = tagged.where("_is_header").select(
         "file_path", F.slice("_cells", 1, F.greatest(width, F.lit(1))).alias("header"))
     body = (tagged.where(~F.col("_is_header")).join(headers, "file_path")
