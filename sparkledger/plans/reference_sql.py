@@ -326,6 +326,56 @@ SELECT file_path FROM statement_files
 WHERE regexp_full_match(file_path, 'exports/[^/]*/[^/]*/[^/]*/[^/]*[.]csv')
 """
 
+MONTHLY_BALANCE_HISTORY = "WITH" + _TYPED_SNAPSHOTS + """,
+listed AS (SELECT p.line_no AS manifest_line, p.path FROM paths p WHERE p.path IN (SELECT file_path FROM snapshot_files)),
+dated AS (SELECT * FROM typed WHERE date IS NOT NULL AND file_path IN (SELECT path FROM listed)),
+months AS (SELECT DISTINCT last_day(date) AS month_end FROM dated),
+picked AS (
+  SELECT m.month_end, l.manifest_line, d.account_name, d.amount
+  FROM months m JOIN dated d ON d.date <= m.month_end JOIN listed l ON l.path = d.file_path
+  QUALIFY row_number() OVER (PARTITION BY m.month_end, l.manifest_line ORDER BY d.date DESC, d.line_no DESC) = 1)
+SELECT month_end, c.account_type, coalesce(sum(amount), 0) AS amount, count(*) AS n_rows
+FROM picked p LEFT JOIN account_categories c ON c.account_name = p.account_name
+GROUP BY ALL
+"""
+
+BALANCE_RECONCILIATION = "WITH" + _TYPED_SNAPSHOTS + """,
+balances AS (
+  SELECT file_path, date, amount, regexp_replace(file_path, '[.]csv$', '') AS ledger_name FROM typed
+  WHERE date IS NOT NULL AND amount IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY file_path, date ORDER BY line_no DESC) = 1),
+periods AS (
+  SELECT file_path, ledger_name, lag(date) OVER w AS date_from, date AS date_to, amount - lag(amount) OVER w AS balance_change
+  FROM balances WHERE ledger_name IN (SELECT ledger_name FROM ledger_entries)
+  WINDOW w AS (PARTITION BY file_path ORDER BY date)),
+summed AS (
+  SELECT p.file_path, p.date_from, p.date_to, p.balance_change,
+         coalesce(sum(CAST(e.amount AS DECIMAL(18,2))), 0) AS ledger_sum
+  FROM periods p LEFT JOIN ledger_entries e
+    ON e.ledger_name = p.ledger_name AND e.date > p.date_from AND e.date <= p.date_to
+  WHERE p.date_from IS NOT NULL GROUP BY ALL)
+SELECT *, balance_change - ledger_sum AS difference FROM summed
+"""
+
+REPORT_CATEGORY_DRIFT = """
+WITH reported AS (
+  SELECT account_name, account_type, count(DISTINCT report_path) AS n_reports, max(written_at) AS last_written
+  FROM report_lines WHERE account_name IS NOT NULL GROUP BY ALL),
+current AS (
+  SELECT DISTINCT r.account_name, c.account_type FROM reported r LEFT JOIN account_categories c USING (account_name))
+SELECT r.account_name, r.account_type, 'report' AS side,
+       EXISTS (SELECT 1 FROM current c WHERE c.account_name = r.account_name
+               AND lower(trim(c.account_type)) = lower(trim(r.account_type))) AS respelled, n_reports, last_written
+FROM reported r WHERE NOT EXISTS (
+  SELECT 1 FROM current c WHERE c.account_name = r.account_name AND c.account_type IS NOT DISTINCT FROM r.account_type)
+UNION ALL
+SELECT c.account_name, c.account_type, 'categories',
+       EXISTS (SELECT 1 FROM reported r WHERE c.account_name = r.account_name
+               AND lower(trim(c.account_type)) = lower(trim(r.account_type))), 0, NULL
+FROM current c WHERE NOT EXISTS (
+  SELECT 1 FROM reported r WHERE c.account_name = r.account_name AND c.account_type IS NOT DISTINCT FROM r.account_type)
+"""
+
 REFERENCE_SQL = {
     "snapshot_rows_typed": SNAPSHOT_ROWS_TYPED,
     "snapshot_reject_rows": SNAPSHOT_REJECT_ROWS,
@@ -358,4 +408,7 @@ REFERENCE_SQL = {
     "streaming_ledger_import": STREAMING_LEDGER_IMPORT,
     "profile_per_ledger": PROFILE_PER_LEDGER,
     "glob_sources": GLOB_SOURCES,
+    "monthly_balance_history": MONTHLY_BALANCE_HISTORY,
+    "balance_reconciliation": BALANCE_RECONCILIATION,
+    "report_category_drift": REPORT_CATEGORY_DRIFT,
 }

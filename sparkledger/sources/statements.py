@@ -45,7 +45,14 @@ def file_layouts(files: DataFrame, formats: DataFrame) -> DataFrame:
     names themselves.
     """
     fmt = formats.select("bank", "columns", F.lit(True).alias("_has_mapping"))
-    joined = files.join(fmt, on="bank", how="left")
+    return resolve_layouts(files.join(fmt, on="bank", how="left"))
+
+
+def resolve_layouts(files: DataFrame) -> DataFrame:
+    """``file_layouts`` of files that carry their own mapping.
+
+    ``columns`` holds the mapping and ``_has_mapping`` says whether there is one.
+    """
     mapped = F.coalesce(F.col("_has_mapping"), F.lit(False))
     cols = {}
     for name in CANONICAL:
@@ -60,7 +67,7 @@ def file_layouts(files: DataFrame, formats: DataFrame) -> DataFrame:
         F.array(*[F.when(cols[n] == 0, F.lit(n)) for n in CANONICAL]),
         lambda x: x.isNotNull(),
     )
-    return joined.select(
+    return files.select(
         "file_path", "ledger_name", "bank", "header",
         mapped.alias("mapped"),
         cols["Date"].cast("int").alias("date_pos"),
@@ -96,13 +103,15 @@ def _cell(pos_col: str) -> Column:
 
 
 def checked_statement_rows(lines: DataFrame, layouts: DataFrame,
-                           keep_cells: bool = True) -> DataFrame:
-    """Rows of usable files with mapped texts, parsed values and validity flags."""
+                           keep_cells: bool = True, blank_text: bool = False) -> DataFrame:
+    """Rows of usable files with mapped texts, parsed values and validity flags.
+
+    Blank descriptions are null, or stay as they are with ``blank_text``."""
     usable = broadcast_if_small(usable_layouts(layouts))
     # Rows of unusable files are dropped before the deduplication shuffle.
     wanted = lines.join(usable.select("file_path"), "file_path", "left_semi")
     rows = distinct_lines(wanted).join(usable, on="file_path", how="inner")
-    return check_rows(rows, keep_cells)
+    return check_rows(rows, keep_cells, blank_text)
 
 
 def usable_layouts(layouts: DataFrame) -> DataFrame:
@@ -112,7 +121,7 @@ def usable_layouts(layouts: DataFrame) -> DataFrame:
         "date_format", "date_regex", "reader")
 
 
-def check_rows(rows: DataFrame, keep_cells: bool = True) -> DataFrame:
+def check_rows(rows: DataFrame, keep_cells: bool = True, blank_text: bool = False) -> DataFrame:
     """Read the canonical cells of rows already joined to their file layout.
 
     Works on batch and streaming DataFrames alike.
@@ -127,7 +136,7 @@ def check_rows(rows: DataFrame, keep_cells: bool = True) -> DataFrame:
         amount_text.alias("amount_text"),
         parse_date(date_text, regex=F.col("date_regex")).alias("date"),
         parse_amount(amount_text).alias("amount"),
-        F.when(present_text(desc_text).isNotNull(), desc_text).alias("description"),
+        (desc_text if blank_text else F.when(present_text(desc_text).isNotNull(), desc_text)).alias("description"),
         date_is_valid(date_text, regex=F.col("date_regex")).alias("date_ok"),
         amount_is_valid(amount_text).alias("amount_ok"),
     )

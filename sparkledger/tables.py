@@ -18,6 +18,9 @@ SNAPSHOT_LINES = "snapshot_lines"
 SNAPSHOT_FILES = "snapshot_files"
 BALANCE_MANIFEST = "balance_manifest"
 ACCOUNT_CATEGORIES = "account_categories"
+LEDGER_VERSIONS = "ledger_versions"
+LEDGER_VERSION_LINES = "ledger_version_lines"
+REPORT_LINES = "report_lines"
 
 
 def table_path(root: str, name: str) -> str:

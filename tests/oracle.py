@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ("statement_lines", "statement_files", "bank_formats", "ledger_entries",
-          "snapshot_lines", "snapshot_files", "balance_manifest", "account_categories")
+          "snapshot_lines", "snapshot_files", "balance_manifest", "account_categories",
+          "ledger_versions", "ledger_version_lines", "report_lines")
 
 
 def duckdb_rows(root: str, sql: str) -> tuple[list[str], list[tuple]]:
