@@ -8,6 +8,7 @@ import threading
 import uuid
 import zipfile
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 _ship_lock = threading.Lock()
@@ -97,6 +98,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex}"
 
 
+def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table, or no rows if its folder doesn't exist yet; any other failure is an error."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def delete_on_exit(spark: SparkSession, path: str) -> None:
     """Have the driver's JVM delete a folder that this run made when it ends."""
     jvm = spark.sparkContext._jvm

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,10 @@ LEDGER_MAPPING = {"columns": [
 CSV_OPTIONS = {"header": "true", "escape": '"', "quoteAll": "false",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "emptyValue": "", "nullValue": ""}
+# In a ledger, an empty text is written as "" and a null as nothing.  The reader takes
+# what is missing for a character that no text holds, or it would take both for null.
+LEDGER_WRITE = {**CSV_OPTIONS, "emptyValue": '""'}
+LEDGER_READ = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def _csv(df: DataFrame, path: str, sep: str = ",") -> None:
@@ -97,7 +102,7 @@ def write_ledgers(spark: SparkSession, ledgers: DataFrame, root: str, fmt: str =
                               F.date_format("date", "yyyy-MM-dd").alias(LEDGER_HEADER[0]),
                               format_plain_amount("amount").alias(LEDGER_HEADER[1]),
                               F.col("description").alias(LEDGER_HEADER[2]))
-        data.write.mode("errorifexists").partitionBy("ledger_name").options(**CSV_OPTIONS).csv(
+        data.write.mode("errorifexists").partitionBy("ledger_name").options(**LEDGER_WRITE).csv(
             f"{version}/data")
     else:
         raise ValueError(f"unsupported ledger format: {fmt}")
@@ -111,7 +116,9 @@ def latest_ledger_version(spark: SparkSession, root: str) -> str | None:
     try:
         marks = spark.read.text(f"{root.rstrip('/')}/v*/_mapping").select(
             F.col("_metadata.file_path").alias("p"))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     found = marks.select(F.regexp_extract("p", r"/(v[0-9]+)/_mapping/", 1).alias("v")) \
         .agg(F.max("v")).collect()[0][0]
@@ -125,11 +132,12 @@ def read_ledgers(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
         return spark.createDataFrame(
             [], "ledger_name string, date date, amount decimal(18,2), description string")
     if fmt == "parquet":
-        typed = spark.read.parquet(f"{version}/data")
+        typed = (spark.read.schema("Date date, Amount decimal(18,2), Description string, ledger_name string")
+                 .parquet(f"{version}/data"))
         return typed.select("ledger_name", F.col("Date").alias("date"),
                             F.col("Amount").alias("amount"),
                             F.col("Description").alias("description"))
-    raw = (spark.read.options(**CSV_OPTIONS)
+    raw = (spark.read.options(**LEDGER_READ)
            .schema("Date string, Amount string, Description string, ledger_name string")
            .csv(f"{version}/data"))
     return raw.select("ledger_name", F.to_date("Date", "yyyy-MM-dd").alias("date"),

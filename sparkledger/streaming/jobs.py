@@ -19,6 +19,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from .. import tables as t
 from ..functions.parsing import (amount_is_valid, iso_date_is_valid, parse_amount,
@@ -27,7 +28,7 @@ from ..functions.text import normalize_description
 from ..operators import balances as bal
 from ..operators import ledgers as led
 from ..operators import overlap as ov
-from ..session import scratch_path
+from ..session import read_if_exists, scratch_path
 from ..sources import statements as st
 
 log = logging.getLogger(__name__)
@@ -51,10 +52,7 @@ def _versioned_writer(path: str):
 
 def read_latest_batch(spark: SparkSession, path: str, schema_of: DataFrame) -> DataFrame:
     """The output of the newest micro-batch written by ``_versioned_writer``."""
-    try:
-        versions = spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema_of.schema)
+    versions = read_if_exists(spark, path, StructType([*schema_of.schema.fields, StructField("batch_id", LongType())]))
     last = versions.agg(F.max("batch_id")).collect()[0][0]
     if last is None:
         return spark.createDataFrame([], schema_of.schema)
@@ -204,10 +202,7 @@ def run_ledger_import(spark: SparkSession, root: str, run_dir: str,
     q_rej = _append(rejects, run_dir, "rejects")
     _run(q_rows)
     _run(q_rej)
-    try:
-        added = spark.read.parquet(f"{run_dir}/imported").select(*led.KEY)
-    except Exception:
-        added = spark.createDataFrame([], existing.schema)
+    added = read_if_exists(spark, f"{run_dir}/imported", existing.select(*led.KEY).schema)
     return existing.unionByName(added)
 
 
@@ -242,14 +237,8 @@ def run_overlap_scores(spark: SparkSession, root: str, run_dir: str, probe: str,
     _run(q_keys)
     _run(q_bad)
     key_schema = "file_path string, date date, amount_int bigint, description_norm string"
-    try:
-        all_keys = spark.read.parquet(f"{run_dir}/keys")
-    except Exception:
-        all_keys = spark.createDataFrame([], key_schema)
-    try:
-        bad_files = spark.read.parquet(f"{run_dir}/bad_amounts").select("file_path").distinct()
-    except Exception:
-        bad_files = spark.createDataFrame([], "file_path string")
+    all_keys = read_if_exists(spark, f"{run_dir}/keys", key_schema)
+    bad_files = read_if_exists(spark, f"{run_dir}/bad_amounts", "file_path string").distinct()
     reason = (F.when(F.col("reader").isNull(), F.lit("unsupported extension"))
               .when(~F.col("ok"), F.lit("missing columns"))
               .when(F.col("_bad").isNotNull(), F.lit("amount not a number")))
