@@ -28,3 +28,14 @@ def test_only_a_missing_table_is_empty(spark, workdir):
         file.write("not a table")
     with pytest.raises(Exception, match="(?i)parquet"):
         read_if_exists(spark, f"{workdir}/damaged", "a int").collect()
+
+
+def test_every_unusable_file_is_listed(spark, medium, monkeypatch):
+    from sparkledger.operators.overlap import NotComparableError
+    from sparkledger.plans import overlap
+    monkeypatch.setattr(overlap, "NAMED_FILES", 1)
+    unusable = {r["file_path"] for r in overlap.comparable_files(spark, medium).where("not comparable").collect()}
+    with pytest.raises(NotComparableError) as error:
+        overlap.overlap_scores(spark, medium, min(unusable), "exports/*/*/*/*")
+    table = spark.read.parquet(str(error.value).rsplit(" listed in ", 1)[1])
+    assert len(unusable) > 1 and {r["file_path"] for r in table.collect()} == unusable
