@@ -8,8 +8,8 @@ The search is a set join with prefix filtering.  Windows and documents are
 seen as sets of shingles (runs of up to five words).  A window lies in a
 document only if all its shingles do, so one of them suffices to find the
 candidates, and the join uses the one that is rarest in the documents.  Each
-match fixes where the window would begin; it must fit between the document's
-ends, and the words there are compared one by one.
+match fixes where the window would begin.  Only then are the words there taken
+from the document and compared with the windows.
 """
 
 from __future__ import annotations
@@ -49,29 +49,29 @@ def benchmark_windows(items: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def _shingle(words: Column, start: Column, size: int) -> Column:
-    """``size, hash`` of the words from position ``start`` (from 0) on."""
-    return F.struct(F.lit(size).alias("size"), F.xxhash64(*(F.get(words, start + k) for k in range(size))).alias("hash"))
-
-
-def _shingles(words: Column, start: Column, sizes: list[int]) -> Column:
-    return F.array(*(_shingle(words, start, n) for n in sizes))
+    """A hash of the ``size`` words from position ``start`` (from 0) on."""
+    return F.xxhash64(F.lit(size), *(F.get(words, start + k) for k in range(size)))
 
 
 def _window_shingles(windows: DataFrame, sizes: list[int]) -> DataFrame:
     """``window, offset, shingle`` for each shingle of a window, of the largest size that fits it."""
-    size = F.least(F.size("window"), F.lit(SHINGLE))
+    size, offset = F.least(F.size("window"), F.lit(SHINGLE)), F.col("offset")
     return (windows.select("window").distinct()
             .select("window", F.explode(F.sequence(F.lit(0), F.size("window") - size)).alias("offset"))
-            .select("window", "offset", F.explode(_shingles(F.col("window"), F.col("offset"), sizes)).alias("shingle"))
-            .where(F.col("shingle.size") == size))
+            .select("window", "offset", F.coalesce(
+                *(F.when(size == n, _shingle(F.col("window"), offset, n)) for n in sizes)).alias("shingle")))
 
 
 def _document_shingles(docs: DataFrame, sizes: list[int]) -> DataFrame:
-    """``docs`` with ``words``, and a row for each position ``at`` and ``shingle`` there."""
-    rows = docs.withColumn("words", split_words(F.col("text"))).drop("text")
-    rows = rows.select("*", F.posexplode("words").alias("at", "_word")).drop("_word")
-    return (rows.withColumn("shingle", F.explode(_shingles(F.col("words"), F.col("at"), sizes)))
-            .where(F.col("at") + F.col("shingle.size") <= F.size("words")))
+    """``docs`` without ``text``, and a row for each position ``at`` and ``shingle`` there.
+
+    The rows hold no words, so that a shuffle of them grows with the text only.
+    """
+    keys = [c for c in docs.columns if c != "text"]
+    rows = docs.select(*keys, split_words(F.col("text")).alias("_words"))
+    rows = rows.select(*keys, "_words", F.posexplode("_words").alias("at", "_word"))
+    fitting = (F.when(F.col("at") + n <= F.size("_words"), _shingle(F.col("_words"), F.col("at"), n)) for n in sizes)
+    return rows.select(*keys, "at", F.explode(F.array(*fitting)).alias("shingle")).where("shingle is not null")
 
 
 def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -86,20 +86,28 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
     if not sizes:
         sizes = [SHINGLE]
     shingles = materialize(_window_shingles(windows, sizes), "window-shingles")
-    wanted = broadcast_if_small(shingles.select("shingle").distinct(), MAX_BROADCAST_SHINGLES)
-    counts = (_document_shingles(docs.select("text"), sizes).select("shingle").join(wanted, "shingle")
-              .groupBy("shingle").agg(F.count("*").alias("n")))
+    wanted = shingles.select("shingle").distinct()
+    seen = _document_shingles(docs.select("text"), sizes)
+    if wanted.count() <= MAX_BROADCAST_SHINGLES:
+        seen = seen.join(F.broadcast(wanted), "shingle")
+    counts = seen.groupBy("shingle").agg(F.count("*").alias("n"))
     # A window with a shingle that no document has occurs nowhere.
     rarest = (shingles.join(counts, "shingle", "left").groupBy("window")
               .agg(F.min(F.struct(F.coalesce("n", F.lit(0)).alias("n"), "offset", "shingle")).alias("_rarest"))
-              .where("_rarest.n > 0").select("window", "_rarest.offset", "_rarest.shingle"))
+              .where("_rarest.n > 0")
+              .select("_rarest.shingle", "_rarest.offset", F.size("window").alias("length")).distinct())
     prefixes = broadcast_if_small(materialize(rarest, "prefixes"), MAX_BROADCAST_SHINGLES)
-    start, length = F.col("at") - F.col("offset"), F.size("window")
-    found = (_document_shingles(docs, sizes).join(prefixes, "shingle")
-             .where((start >= 0) & (start + length <= F.size("words")))
-             .where(F.slice("words", start + 1, length) == F.col("window"))
-             .select(*(c for c in docs.columns if c != "text"), "window", start.alias("start"), length.alias("length")))
-    return found.join(windows, "window").drop("window")
+    # Documents are named by a hash here; should two share it, the words still decide.
+    keys = [c for c in docs.columns if c != "text"]
+    named = docs.withColumn("_row", F.xxhash64(*keys))
+    places = materialize(_document_shingles(named.select("_row", "text"), sizes).join(prefixes, "shingle")
+                         .where("at >= offset").groupBy("_row")
+                         .agg(F.collect_set(F.struct((F.col("at") - F.col("offset")).alias("start"), "length"))
+                              .alias("_places")), "places")
+    found = (named.join(places, "_row").select(*keys, split_words(F.col("text")).alias("_words"), "_places")
+             .select(*keys, "_words", F.explode("_places").alias("_place"))
+             .select(*keys, "_place.*", F.slice("_words", F.col("_place.start") + 1, F.col("_place.length")).alias("window")))
+    return found.join(windows, "window").select(*keys, "item_id", "start", "length")
 
 
 def contamination(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> DataFrame:

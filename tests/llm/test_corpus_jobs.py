@@ -103,7 +103,9 @@ def test_repeated_passages(docs, empty, rows):
     assert repeats.remove_repeats(empty).count() == 0
 
 
-def test_benchmark_passages(spark, docs, empty, rows):
+@pytest.mark.parametrize("most", [contamination.MAX_BROADCAST_SHINGLES, 0])
+def test_benchmark_passages(spark, docs, empty, rows, most, monkeypatch):
+    monkeypatch.setattr(contamination, "MAX_BROADCAST_SHINGLES", most)
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     split = lambda t: word.findall("".join(c.lower() if c.isascii() else c for c in t or ""))
     items = [(1, " ".join((rows[0][1] + " " + rows[3][1]).split()[:15])), (2, "a B, c"), (3, None), (4, "--"), (5, "ONE"),
@@ -132,6 +134,11 @@ def test_benchmark_passages(spark, docs, empty, rows):
     assert contamination.contamination(empty, bench).count() == 0
 
 
+def test_shuffled_positions_hold_no_words(docs):
+    positions = contamination._document_shingles(docs.select("doc_id", "text"), [5])
+    assert dict(positions.dtypes) == {"doc_id": "bigint", "at": "int", "shingle": "bigint"}
+
+
 def test_near_duplicate_classes(docs, empty, rows):
     sets = {}
     for i, text, *_ in rows:
