@@ -14,6 +14,10 @@ Copies of one passage make the same strings.  Tasks send each string once with
 the least and greatest document id that has it, so a passage that a third of
 all documents share reaches its bucket a few times only.  The outcome returns
 by a join on the string's fingerprint, whose large side Spark can split.
+
+A common three-word run in ever new surroundings can still fill a bucket with
+more strings than a task can hold.  The windows of such a bucket are grouped by
+their fingerprints instead, over all tasks.
 """
 
 from __future__ import annotations
@@ -22,7 +26,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkledger.llm.words import SPACE, find_words, mix, shingle_hashes, slices
@@ -32,7 +36,7 @@ WINDOW = 13
 GRAM = 3
 _SPAN = WINDOW - GRAM + 1    # three-word runs in a window
 _LAST = np.iinfo(np.int64).max
-#: Bucket strings are compared in groups of at least this many.
+#: Bucket strings are compared in groups of at least this many; a bucket with more is split.
 _BUCKET_ROWS = 20_000
 
 
@@ -107,26 +111,51 @@ def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array(least), pa.array(most)], names=["bucket", "packed", "least", "most"])
 
 
-def _whole_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Batches sorted by bucket, regrouped so that no bucket is split."""
-    held: list[pa.RecordBatch] = []
+def _bucket_groups(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[tuple[pa.Table, bool]]:
+    """Batches sorted by bucket, regrouped into whole buckets, or into parts (True) of one with more than ``most`` rows."""
+    whole: list[pa.RecordBatch] = []
+    last: list[pa.RecordBatch] = []   # rows of the bucket that may go on in the next batch
+    name, split = None, False
     for batch in batches:
         if not batch.num_rows:
             continue
         bucket = batch.column("bucket").to_numpy()
-        cut = int(np.searchsorted(bucket, bucket[-1]))
-        if cut and sum(b.num_rows for b in held) + cut >= _BUCKET_ROWS:
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held = [batch.slice(cut)]
-        else:
-            held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each super-k-mer with a repeat: its name and the first document of each of its windows."""
-    for table in _whole_buckets(batches):
+        head = 0 if name is None else int(np.searchsorted(bucket, name, side="right"))
+        if head:
+            last.append(batch.slice(0, head))
+        if head < len(bucket):
+            if split and last:
+                yield pa.Table.from_batches(last), True
+            elif not split:
+                whole += last
+            cut = int(np.searchsorted(bucket, bucket[-1]))
+            if cut > head:
+                whole.append(batch.slice(head, cut - head))
+            if sum(b.num_rows for b in whole) >= _BUCKET_ROWS:
+                yield pa.Table.from_batches(whole), False
+                whole = []
+            last, name, split = [batch.slice(cut)], bucket[-1], False
+        if sum(b.num_rows for b in last) > most:
+            yield pa.Table.from_batches(last), True
+            last, split = [], True
+    if split and last:
+        yield pa.Table.from_batches(last), True
+    elif not split:
+        whole += last
+    if whole:
+        yield pa.Table.from_batches(whole), False
+
+
+_COMPARED = pa.schema([("name_a", pa.int64()), ("name_b", pa.int64()), ("first", pa.list_(pa.int64())),
+                       ("print_a", pa.list_(pa.int64())), ("print_b", pa.list_(pa.int64())),
+                       ("least", pa.int64()), ("most", pa.int64())])
+
+
+def _compare(batches: Iterator[pa.RecordBatch], bucket_rows: int = _BUCKET_ROWS) -> Iterator[pa.RecordBatch]:
+    """For each super-k-mer with a repeat: its name and the first document of each of its windows.
+
+    Those of a split bucket come with their windows' fingerprints instead, still to be compared."""
+    for table, split in _bucket_groups(batches, bucket_rows):
         words = find_words(table.column("packed").combine_chunks().cast(pa.string()))
         prints = _fingerprints(words.hashes())
         sizes = np.diff(words.first) - WINDOW + 1
@@ -136,13 +165,21 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         window = np.arange(len(row)) - offset[row] + starts[row]
         a, b = prints[0][window], prints[1][window]
         least, most = table.column("least").to_numpy(), table.column("most").to_numpy()
+        names = _names(prints, starts, sizes)
+        if split:
+            edges = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+            yield pa.RecordBatch.from_arrays([
+                pa.array(names[0]), pa.array(names[1]), pa.nulls(len(sizes), pa.list_(pa.int64())),
+                pa.ListArray.from_arrays(edges, pa.array(a.view(np.int64))),
+                pa.ListArray.from_arrays(edges, pa.array(b.view(np.int64))), pa.array(least), pa.array(most)],
+                schema=_COMPARED)
+            continue
         order = np.lexsort((b, a))
         new = np.append(True, (np.diff(a[order]) != 0) | (np.diff(b[order]) != 0))
         first = np.empty(len(row), dtype=np.int64)
         first[order] = np.minimum.reduceat(least[row][order], np.flatnonzero(new))[np.cumsum(new) - 1]
         # A string is news to a document only if all its windows first occur there.
         repeated = np.maximum.reduceat(first < most[row], offset)
-        names = _names(prints, starts, sizes)
         found = np.flatnonzero(repeated)
         _, once = np.unique(np.stack([x[found] for x in names]), axis=1, return_index=True)
         found = found[np.sort(once)]
@@ -150,8 +187,23 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([
             pa.array(names[0][found]), pa.array(names[1][found]),
             pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes[found])).astype(np.int32)),
-                                     pa.array(first[at + np.arange(len(at))]))],
-            names=["name_a", "name_b", "first"])
+                                     pa.array(first[at + np.arange(len(at))])),
+            *(pa.nulls(len(found), kind) for kind in _COMPARED.types[3:])], schema=_COMPARED)
+
+
+def _compare_windows(strings: DataFrame) -> DataFrame:
+    """``name_a, name_b, first`` of the super-k-mers of split buckets; ``first`` is null for windows without a repeat."""
+    windows = strings.select("name_a", "name_b", "least", "most",
+                             F.posexplode(F.arrays_zip("print_a", "print_b")).alias("at", "print"))
+    repeated = (windows.groupBy("print").agg(F.min("least").alias("first"), F.max("most").alias("last"))
+                .where("first < last").select("print", "first"))
+    found = (windows.join(repeated, "print").groupBy("name_a", "name_b")
+             .agg(F.collect_set(F.struct("at", "first")).alias("found")))
+
+    def first(at: int) -> Column:
+        return F.array_min(F.filter("found", lambda f: f["at"] == at)["first"])
+
+    return found.select("name_a", "name_b", F.array(*(first(k) for k in range(_SPAN))).alias("first"))
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -179,13 +231,21 @@ def _with_keys(docs: DataFrame) -> DataFrame:
                        F.hash("text").alias("text_hash"))
 
 
-def find_repeats(docs: DataFrame) -> DataFrame:
-    """``doc, text_hash, starts``: the first words of all windows that an earlier document has."""
+def find_repeats(docs: DataFrame, bucket_rows: int = _BUCKET_ROWS) -> DataFrame:
+    """``doc, text_hash, starts``: the first words of all windows that an earlier document has.
+
+    Buckets of more than ``bucket_rows`` strings are split."""
     ship_package(docs.sparkSession)
     keyed = _with_keys(docs)
     sent = keyed.select("doc", "text").mapInArrow(_send, "bucket long, packed binary, least long, most long")
-    firsts = materialize(sent.repartition("bucket").sortWithinPartitions("bucket")
-                         .mapInArrow(_compare, "name_a long, name_b long, first array<long>"), "first-documents")
+    compared = materialize(sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+        lambda batches: _compare(batches, bucket_rows),
+        "name_a long, name_b long, first array<long>, print_a array<long>, print_b array<long>, least long, most long"),
+        "first-documents")
+    firsts = compared.where("first is not null").select("name_a", "name_b", "first")
+    split = compared.where("first is null")
+    if not split.isEmpty():
+        firsts = firsts.unionByName(materialize(_compare_windows(split), "first-documents-of-windows"))
     places = keyed.select("doc", "text_hash", "text").mapInArrow(
         _occurrences, "name_a long, name_b long, doc long, text_hash int, start int")
     late = F.transform("first", lambda first, k: F.when(first < F.col("doc"), F.col("start") + k))
@@ -194,7 +254,7 @@ def find_repeats(docs: DataFrame) -> DataFrame:
                        .groupBy("doc", "text_hash").agg(F.flatten(F.collect_list("starts")).alias("starts")), "repeats")
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, bucket_rows: int = _BUCKET_ROWS) -> DataFrame:
     """``doc_id, n_words, n_removed, kept`` of each row: ``kept`` holds the words
     outside all repeats, joined by one space.
 
@@ -202,7 +262,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     each other; a row with a null id comes after all others.  Texts shorter
     than a window stay.
     """
-    repeats = find_repeats(docs)
+    repeats = find_repeats(docs, bucket_rows)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,6 +9,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,6 +104,38 @@ def test_repeated_passages(docs, empty, rows):
     assert repeats.remove_repeats(empty).count() == 0
 
 
+def test_repeats_in_split_buckets(spark):
+    dice = random.Random(8)
+    passage = sentence(dice, 18)
+    own = lambda k, n: " ".join(f"{k}.{n}.{i}" for i in range(n))
+    texts = [f"{own(k, 6)} {passage} {own(k, k + 7)}" for k in range(12)] + [sentence(dice, 40)] * 2
+    made = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(2)
+    want = sorted(map(tuple, repeats.remove_repeats(made).collect()))
+    assert [n for _, _, n, _ in want] == [0] + [18] * 11 + [0, 40]
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1")
+    try:
+        assert sorted(map(tuple, repeats.remove_repeats(made, bucket_rows=0).collect())) == want
+    finally:
+        spark.conf.set(size, before)
+
+
+def test_a_large_bucket_is_not_held_whole():
+    read = []
+
+    def batches():
+        for k in range(40):
+            read.append(k)
+            packed = [" ".join(f"{k}.{i}.{j}" for j in range(13)).encode() for i in range(1000)]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([7] * 1000), pa.array(packed, pa.binary()), pa.array([k] * 1000), pa.array([k] * 1000)],
+                names=["bucket", "packed", "least", "most"])
+
+    next(repeats._compare(batches()))
+    assert len(read) < 40
+
+
 @pytest.mark.parametrize("most", [contamination.MAX_BROADCAST_SHINGLES, 0])
 def test_benchmark_passages(spark, docs, empty, rows, most, monkeypatch):
     monkeypatch.setattr(contamination, "MAX_BROADCAST_SHINGLES", most)
