@@ -7,12 +7,14 @@ register keeps the shingle that arrives first.  Two documents agree on a
 register with the probability Jaccard similarity of their sets.  A shingle is
 dropped once its next arrival comes after all registers are settled.
 
-Documents whose registers agree in a whole band are candidates, and those with
-an exact Jaccard similarity of at least the threshold are linked.  Large
-groups of copies never meet pairwise: documents with one shingle set are one
-node, each band first compares its documents with one of them only, and then
-just those pairs that this left in different classes and that have enough
-shingles which are not theirs alone.
+Documents whose registers agree in a whole band are candidates.  A text with
+repeated shingles also gets the bands of its plain set, where all weigh 1, since
+similar sets can differ much in their counts.  Candidates with an exact Jaccard
+similarity of at least the threshold are linked.  Large groups of copies never
+meet pairwise: documents with one shingle set are one node, each band first
+compares its documents with one of them only, and then just those pairs that
+this left in different classes and that have enough shingles which are not
+theirs alone.
 """
 
 from __future__ import annotations
@@ -78,15 +80,29 @@ def prob_min_hash(row: np.ndarray, item: np.ndarray, weight: np.ndarray, n_rows:
     return kept.reshape(n_rows, registers)
 
 
+def _bands(row: np.ndarray, shingle: np.ndarray, weight: np.ndarray, n_rows: int) -> np.ndarray:
+    """The hash of each band of registers of each row."""
+    signature = prob_min_hash(row, shingle, weight, n_rows, BANDS * ROWS).reshape(n_rows, BANDS, ROWS)
+    bands = np.arange(BANDS, dtype=np.uint64) + np.zeros((n_rows, 1), dtype=np.uint64)
+    for k in range(ROWS):
+        bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, k])
+    return bands
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in slices(batch):
             row, shingle, count = text_shingles(find_words(part.column("text")))
             n = part.num_rows
-            signature = prob_min_hash(row, shingle, 1 + np.log(count), n, BANDS * ROWS).reshape(n, BANDS, ROWS)
-            bands = np.arange(BANDS, dtype=np.uint64) + np.zeros((n, 1), dtype=np.uint64)
-            for k in range(ROWS):
-                bands = mix(bands * np.uint64(0x9E3779B97F4A7C15) + signature[:, :, k])
+            bands = np.zeros((n, 2 * BANDS), dtype=np.uint64)
+            bands[:, :BANDS] = _bands(row, shingle, 1 + np.log(count), n)
+            # Without repeats the plain set has the same bands.
+            repeats = np.bincount(row[count > 1], minlength=n) > 0
+            inside = repeats[row]
+            bands[repeats, BANDS:] = _bands((np.cumsum(repeats) - 1)[row[inside]], shingle[inside],
+                                            np.ones(np.count_nonzero(inside)), np.count_nonzero(repeats))
+            used = np.ones((n, 2 * BANDS), dtype=bool)
+            used[:, BANDS:] = repeats[:, None]
             sizes = np.bincount(row, minlength=n)
             sums = []
             for seed in (1, 2):   # of a whole set, in any order
@@ -96,8 +112,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             some = np.flatnonzero(sizes)
             yield pa.RecordBatch.from_arrays([
                 part.column("doc_id").take(pa.array(some)), pa.array(sums[0][some]), pa.array(sums[1][some]),
-                pa.FixedSizeListArray.from_arrays(pa.array(bands[some].view(np.int64).reshape(-1)), BANDS)
-                .cast(pa.list_(pa.int64()))], names=["doc_id", "set_a", "set_b", "bands"])
+                pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(used[some].sum(axis=1))).astype(np.int32)),
+                                         pa.array(bands[some][used[some]].view(np.int64)))], names=["doc_id", "set_a", "set_b", "bands"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

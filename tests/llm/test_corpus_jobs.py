@@ -189,6 +189,18 @@ def test_near_duplicate_classes(docs, empty, rows):
     assert near_duplicates.drop_near_duplicates(empty).count() == 0
 
 
+def test_similar_sets_share_a_band_whatever_their_counts():
+    texts = []
+    for k in range(100):
+        line, rest = ([f"{k}.{part}.{i}" for i in range(n)] for part, n in (("line", 40), ("rest", 160)))
+        edited = rest[:-20] + [f"{k}.new.{i}" for i in range(20)]
+        texts += [" ".join(line * 50 + rest), " ".join(line * 2 + edited)]
+    batch = pa.RecordBatch.from_arrays([pa.array(range(200)), pa.array(texts)], names=["doc_id", "text"])
+    bands = {i: set(b) for part in near_duplicates._sign([batch])
+             for i, b in zip(part.column("doc_id").to_pylist(), part.column("bands").to_pylist())}
+    assert all(bands[i] & bands[i + 1] for i in range(0, 200, 2))
+
+
 def test_registers_agree_as_often_as_probability_jaccard():
     a, b = {k: 1 + k % 3 for k in range(300)}, {k: 1 + k % 5 for k in range(60, 340)}
     want = sum(1 / sum(max(a.get(e, 0) / a[d], b.get(e, 0) / b[d]) for e in a.keys() | b.keys()) for d in a.keys() & b.keys())
