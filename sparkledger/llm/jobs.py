@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkledger.llm import contamination, main_text, mixing, near_duplicates, quality, repeats, token_files, toxicity, vector_links
+from sparkledger.llm import (contamination, main_text, mixing, near_duplicates, quality, quality_rules, repeats,
+                             token_files, toxicity, vector_codes, vector_links)
 from sparkledger.session import materialize
 
 END_ID = 2
@@ -91,3 +92,17 @@ def link_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """How many vectors are nearly the same as each vector, and which one stands for them."""
     found = vector_links.vector_links(_table(spark, folder, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The product code of each vector, its error, and a digest of the codebooks."""
+    found = vector_codes.encode_vectors(_table(spark, folder, "embeddings"))
+    return vector_codes.with_label_errors(found.codes).select(
+        "vec_id", "code", "error", "label_error", F.lit(found.digest()).alias("codebooks_sha256"))
+
+
+def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each document, whether it fails the fixed rules, and whether it is kept."""
+    docs, labels = _table(spark, folder, "documents"), _table(spark, folder, "labels")
+    return quality_rules.apply_quality_rules(docs, labels, ~held_out()).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score")

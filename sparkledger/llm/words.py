@@ -71,15 +71,15 @@ KIND[:33] = 0
 
 def find_words(texts: pa.Array) -> Words:
     """The words of a string array; null texts have none."""
-    return _find(texts, (~SPACE).astype(np.uint8))
+    return find_runs(texts, (~SPACE).astype(np.uint8))
 
 
 def find_tokens(texts: pa.Array) -> Words:
     """Longest runs of letters, of digits or of other signs."""
-    return _find(texts, KIND)
+    return find_runs(texts, KIND)
 
 
-def _find(texts: pa.Array, kinds: np.ndarray) -> Words:
+def find_runs(texts: pa.Array, kinds: np.ndarray) -> Words:
     """Longest runs of bytes of one kind other than 0."""
     texts = texts.cast(pa.large_string()).fill_null("")
     bounds = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset:texts.offset + len(texts) + 1]
