@@ -57,6 +57,12 @@ def amount_is_valid(c) -> Column:
     return t.isNull() | (t.rlike(NUMBER_PATTERN) & t.try_cast(MONEY).isNotNull())
 
 
+def amount_is_finite(c) -> Column:
+    """True when the amount text is absent or any finite number, however large."""
+    t = amount_text(c)
+    return t.isNull() | (t.rlike(NUMBER_PATTERN) & (F.abs(t.try_cast("double")) < float("inf")))
+
+
 def parse_amount(c, dtype: str = MONEY) -> Column:
     """Amount as ``decimal(18,2)``, rounded half away from zero.
 
@@ -86,12 +92,8 @@ def truncate_amount_text(c) -> Column:
 
 
 def truncate_amount(c) -> Column:
-    """Whole amount of a numeric column, truncated toward zero.
-
-    Doubles are rounded to cents first, so binary noise such as
-    ``2.9999999999999996`` for a stored ``3.00`` does not lose a unit.
-    """
-    return as_col(c).try_cast(MONEY).try_cast("bigint")
+    """Whole amount of a numeric column, truncated toward zero from its exact value; NULL beyond a bigint."""
+    return as_col(c).try_cast("bigint")
 
 
 def strftime_regex(fmt) -> Column:

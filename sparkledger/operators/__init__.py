@@ -1 +1 @@
-"""DataFrame -> DataFrame operators: balances, ledgers, audits, profiles, overlap."""
+"""DataFrame -> DataFrame operators: account reports, ledgers, audits, profiles, overlap."""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .balances import manifest_paths
+from .accounts import manifest_paths
 
 MONEY = "decimal(28,2)"
 
@@ -75,15 +75,15 @@ def reconcile(typed: DataFrame, ledgers: DataFrame) -> DataFrame:
     ``ledgers`` has ``ledger_name, date, amount``.  Both sides are reduced to
     one row a day first; running sums over the days then give every period.
     """
-    balances = (typed.where("date is not null and amount is not null").groupBy("file_path", "date")
+    held = (typed.where("date is not null and amount is not null").groupBy("file_path", "date")
                 .agg(F.max_by("amount", "line_no").cast(MONEY).alias("balance"))
                 .withColumn("ledger_name", F.regexp_replace("file_path", r"\.csv\z", "")))
     names = ledgers.select("ledger_name").distinct()
-    balances = balances.join(names, "ledger_name", "left_semi")
-    owners = balances.select("ledger_name", "file_path").distinct()
+    held = held.join(names, "ledger_name", "left_semi")
+    owners = held.select("ledger_name", "file_path").distinct()
     daily = (ledgers.where("date is not null").groupBy("ledger_name", "date").agg(F.sum("amount").cast(MONEY).alias("moved"))
              .join(owners, "ledger_name").select("file_path", "date", "moved"))
-    days = balances.select("file_path", "date", "balance").join(daily, ["file_path", "date"], "full")
+    days = held.select("file_path", "date", "balance").join(daily, ["file_path", "date"], "full")
     by_day = Window.partitionBy("file_path").orderBy("date")
     summed = (days.withColumn("total", F.coalesce(F.sum("moved").over(by_day), F.lit(0)).cast(MONEY))
               .where("balance is not null"))

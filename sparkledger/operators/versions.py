@@ -48,6 +48,14 @@ def ordered_versions(versions: DataFrame, layouts: DataFrame) -> DataFrame:
         F.lead("version_path").over(order).alias("next_path"))
 
 
+def unreadable_latest(versions: DataFrame, layouts: DataFrame) -> DataFrame:
+    """``ledger_name, version_path`` of ledgers whose newest version isn't readable."""
+    newest = versions.groupBy("ledger_name").agg(
+        F.max_by("version_path", F.struct("written_at", "version_path")).alias("version_path"))
+    readable = layouts.where("ok").select(F.col("file_path").alias("version_path"))
+    return newest.join(readable, "version_path", "left_anti").select("ledger_name", "version_path")
+
+
 def version_changes(rows: DataFrame, ordered: DataFrame) -> DataFrame:
     """Values that a version holds more or less often than the one before it.
 

@@ -1,7 +1,7 @@
 """End-to-end jobs that write their results: report, import, export, search.
 
 Each job reads a data folder, checks its inputs, writes quarantine and
-result folders below ``out_dir`` and returns a small summary.  Inputs used
+new result folders below ``out_dir`` and returns a small summary.  Inputs used
 twice are checkpointed into the session's checkpoint folder, so a lost
 executor never forces the whole job to rerun from the raw tables.
 """
@@ -9,16 +9,20 @@ executor never forces the whole job to rerun from the raw tables.
 from __future__ import annotations
 
 import logging
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from .. import tables as t
-from ..operators import balances as bal
+from ..operators import accounts as bal
 from ..operators import ledgers as led
+from ..operators import versions as ver
+from ..operators.sizing import broadcast_if_small
 from ..session import checkpoint_root
 from ..sinks import writers
+from ..sinks.ledger_store import LedgersMovedError, LedgerStore
 from ..sources import statements as st
 from ..sources.snapshots import snapshot_rejects, typed_snapshot_rows
 from . import overlap as overlap_plans
@@ -38,7 +42,7 @@ class JobSummary:
 def _listed(df, col: str, path: str, what: str) -> list[str]:
     """Write the full list to ``path`` and return its first names for logs."""
     listing = df.select(col).orderBy(col)
-    listing.write.mode("overwrite").parquet(path)
+    listing.write.parquet(path)
     head = [r[0] for r in spark_read(df, path).limit(LOG_NAMES).collect()]
     if head:
         log.warning("%s (full list in %s): %s", what, path, ", ".join(head))
@@ -64,7 +68,7 @@ def balance_report_job(spark: SparkSession, root: str, out_dir: str, sep: str =
     summary.notes["missing_files"] = _listed(
         entries.where(F.col("status") == "missing"), "path", f"{out_dir}/missing_files",
         "manifest lines naming missing snapshot files, skipped")
-    snapshot_rejects(lines).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+    snapshot_rejects(lines).write.parquet(f"{out_dir}/quarantine")
     report = bal.balance_report(manifest, files, typed_snapshot_rows(lines),
                                 t.read_table(spark, root, t.ACCOUNT_CATEGORIES)).checkpoint()
     writers.write_report_csv(report, f"{out_dir}/report", sep)
@@ -74,35 +78,80 @@ def balance_report_job(spark: SparkSession, root: str, out_dir: str, sep: str =
     return summary
 
 
-def ledger_import_job(spark: SparkSession, root: str, out_dir: str) -> JobSummary:
-    """Import every CSV export into its ledger and publish a new ledger version.
+def ledger_import_job(spark: SparkSession, root: str, out_dir: str, from_versions: bool = False,
+                      attempts: int = 3) -> JobSummary:
+    """Import the CSV exports that arrived since the last run and publish the changed ledgers.
 
-    Rejected files (missing columns) and skipped files (not ``.csv``) are
-    listed; unreadable rows go to the quarantine; the merged ledgers are
-    written whole to a new version folder (see ``writers.write_ledgers``).
+    Ledgers are read back from ``out_dir/ledgers`` (a ``LedgerStore``), where
+    each changed one is published whole as its next version; a run without new
+    files publishes nothing.  A ledger that isn't there yet starts from
+    ``ledger_entries``, or with ``from_versions`` from its newest readable row of
+    ``ledger_versions``, whose earlier exports are then taken as known.
+    Rejected files (missing columns), skipped files (not ``.csv``), ledgers
+    whose newest version can't be read, and rows that can't be read are written
+    below a folder of their own for each run.  If another run publishes one
+    of the same ledgers meanwhile, this one starts again on top of it.
     """
+    for attempt in range(attempts):
+        try:
+            return _import_ledgers(spark, root, out_dir, from_versions)
+        except LedgersMovedError:
+            if attempt + 1 == attempts:
+                raise
+            log.warning("ledgers below %s were published by another run; importing again", out_dir)
+
+
+def _import_ledgers(spark: SparkSession, root: str, out_dir: str, from_versions: bool) -> JobSummary:
     checkpoint_root(spark)
-    summary = JobSummary()
-    layouts = st.file_layouts(t.read_table(spark, root, t.STATEMENT_FILES),
-                              t.read_table(spark, root, t.BANK_FORMATS))
+    summary, run_dir = JobSummary(), f"{out_dir}/runs/{time.time_ns():020d}"
+    store = LedgerStore(spark, f"{out_dir}/ledgers")
+    seen = store.commits()
+    current = store.current(seen).checkpoint()
+    versions, lines = current, store.lines(current)
+    if from_versions:
+        outside = t.read_table(spark, root, t.LEDGER_VERSIONS).join(current.select("ledger_name"), "ledger_name", "left_anti")
+        versions = versions.unionByName(outside.select(*current.columns))
+        lines = lines.unionByName(t.read_table(spark, root, t.LEDGER_VERSION_LINES).select(*lines.columns))
+    version_layouts = ver.version_layouts(versions)
+    latest = ver.ordered_versions(versions, version_layouts).where("next_path is null").checkpoint()
+    unreadable = ver.unreadable_latest(versions, version_layouts)
+    summary.notes["unreadable_versions"] = _listed(
+        unreadable, "version_path", f"{run_dir}/unreadable_versions", "newest ledger versions without a usable mapping")
+    ledger_lines = lines.join(broadcast_if_small(latest.select("version_path")), "version_path", "left_semi")
+    held = ver.checked_version_rows(ledger_lines, version_layouts).checkpoint()
+
+    files = t.read_table(spark, root, t.STATEMENT_FILES).join(
+        store.imported(seen).select("file_path"), "file_path", "left_anti")
+    layouts = st.file_layouts(files, t.read_table(spark, root, t.BANK_FORMATS))
     summary.notes["rejected_files"] = _listed(
-        layouts.where(~F.col("ok")), "file_path", f"{out_dir}/rejected_files",
+        layouts.where(~F.col("ok")), "file_path", f"{run_dir}/rejected_files",
         "exports rejected: Date, Amount or Description missing after mapping")
     summary.notes["skipped_not_csv"] = _listed(
         layouts.where(~F.col("file_path").endswith(".csv")), "file_path",
-        f"{out_dir}/skipped_files", "exports skipped: not .csv")
-    lines = t.read_table(spark, root, t.STATEMENT_LINES)
-    imported_layouts = layouts.where(F.col("file_path").endswith(".csv"))
-    checked = st.checked_statement_rows(lines, imported_layouts).checkpoint()
-    (checked.where(~(F.col("date_ok") & F.col("amount_ok")))
-     .select("file_path", "line_no", "cells").write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
-    incoming = checked.where(F.col("date_ok") & F.col("amount_ok")).select(
-        *led.KEY, "file_path", "line_no")
-    existing = led.ledger_rows(t.read_table(spark, root, t.LEDGER_ENTRIES))
-    led.check_columns(existing.select(*led.KEY), incoming.select(*led.KEY))
-    merged = led.merge_ledgers(existing, incoming, led.imported_files(layouts))
-    version = writers.write_ledgers(spark, merged, f"{out_dir}/ledgers")
-    summary.outputs = {"ledgers": version, "quarantine": f"{out_dir}/quarantine"}
+        f"{run_dir}/skipped_files", "exports skipped: not .csv")
+    taken = led.imported_files(layouts)
+    # Only versions from outside tell by their time which exports they hold; the store lists them.
+    since = latest.join(current.select("ledger_name"), "ledger_name", "left_anti").select("ledger_name", "written_at")
+    newer = (files.join(since, "ledger_name", "left").where("written_at is null or received_at > written_at")
+             .select("file_path").checkpoint())
+    new_layouts = layouts.join(newer, "file_path", "left_semi").where(F.col("file_path").endswith(".csv"))
+    checked = st.checked_statement_rows(t.read_table(spark, root, t.STATEMENT_LINES), new_layouts).checkpoint()
+    readable = F.col("date_ok") & F.col("amount_ok")
+    (checked.unionByName(held).where(~readable).select("file_path", "line_no", "cells")
+     .write.parquet(f"{run_dir}/quarantine"))
+
+    entries = led.ledger_rows(t.read_table(spark, root, t.LEDGER_ENTRIES))
+    existing = ver.ledgers_in_force(
+        held.where(readable).select(F.col("file_path").alias("version_path"), *led.KEY), latest, entries)
+    imported = led.imported_files(new_layouts)
+    merged = led.merge_ledgers(existing, checked.where(readable).select(*led.KEY, "file_path", "line_no"), imported,
+                               started=latest)
+    # What the store holds already and no file changes stays as it is.
+    unchanged = current.select("ledger_name").join(imported, "ledger_name", "left_anti")
+    summary.outputs = {"ledgers": store.root, "run": run_dir, "quarantine": f"{run_dir}/quarantine"}
+    if not seen or not taken.isEmpty():
+        changed = merged.join(broadcast_if_small(unchanged), "ledger_name", "left_anti")
+        summary.notes["version"] = [store.publish(changed, taken, seen)]
     return summary
 
 
@@ -127,7 +176,7 @@ def find_overlap_job(spark: SparkSession, root: str, probe: str, pattern: str,
     checkpoint_root(spark)
     scores = overlap_plans.overlap_scores(spark, root, probe, pattern).checkpoint()
     report = overlap_plans.score_report(scores).orderBy("file_path")
-    report.write.mode("overwrite").option("header", "true").csv(f"{out_dir}/scores")
+    report.write.option("header", "true").csv(f"{out_dir}/scores")
     for r in report.limit(LOG_NAMES).collect():
         log.info("match %s: %s", r["file_path"], r["match"])
     best = best_of(scores, probe).collect()

@@ -340,13 +340,13 @@ GROUP BY ALL
 """
 
 BALANCE_RECONCILIATION = "WITH" + _TYPED_SNAPSHOTS + """,
-balances AS (
+daily_balance AS (
   SELECT file_path, date, amount, regexp_replace(file_path, '[.]csv$', '') AS ledger_name FROM typed
   WHERE date IS NOT NULL AND amount IS NOT NULL
   QUALIFY row_number() OVER (PARTITION BY file_path, date ORDER BY line_no DESC) = 1),
 periods AS (
   SELECT file_path, ledger_name, lag(date) OVER w AS date_from, date AS date_to, amount - lag(amount) OVER w AS balance_change
-  FROM balances WHERE ledger_name IN (SELECT ledger_name FROM ledger_entries)
+  FROM daily_balance WHERE ledger_name IN (SELECT ledger_name FROM ledger_entries)
   WINDOW w AS (PARTITION BY file_path ORDER BY date)),
 summed AS (
   SELECT p.file_path, p.date_from, p.date_to, p.balance_change,

@@ -1,4 +1,4 @@
-"""Jobs over published ledger versions, earlier reports and balances over time."""
+"""Jobs over published ledger versions, earlier reports and account histories."""
 
 from __future__ import annotations
 

@@ -1,44 +1,27 @@
-"""Writers for reports, ledgers and canonical CSV exports.
+"""Writers for reports and canonical CSV exports.
 
-Writers never overwrite data a reader may be using: ledgers are written to a
-new version folder and become visible only when their column-mapping
-sidecar, written last, exists.
+They never replace what a path holds; a path that exists is an error.
+Published ledgers are in ``ledger_store.py``.
 """
 
 from __future__ import annotations
 
-import json
-import time
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.formatting import format_plain_amount
 
-# Column headers of the written report, subtotals and ledgers.
+# Column headers of the written report and subtotals.
 REPORT_HEADER = ("Account Name", "Amount", "Date", "Total", "account_type")
 SUBTOTALS_HEADER = ("account_type", "Amount")
-LEDGER_HEADER = ("Date", "Amount", "Description")
-
-# Sidecar describing how a written ledger reads back typed.
-LEDGER_MAPPING = {"columns": [
-    {"source": "Date", "target": "Date", "format": "%Y-%m-%d"},
-    {"source": "Amount", "target": "Amount", "format": None},
-    {"source": "Description", "target": "Description", "format": None},
-]}
 
 CSV_OPTIONS = {"header": "true", "escape": '"', "quoteAll": "false",
                "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                "emptyValue": "", "nullValue": ""}
-# In a ledger, an empty text is written as "" and a null as nothing.  The reader takes
-# what is missing for a character that no text holds, or it would take both for null.
-LEDGER_WRITE = {**CSV_OPTIONS, "emptyValue": '""'}
-LEDGER_READ = {**CSV_OPTIONS, "nullValue": "\u0000"}
 
 
 def _csv(df: DataFrame, path: str, sep: str = ",") -> None:
-    df.write.mode("overwrite").options(**CSV_OPTIONS).option("sep", sep).csv(path)
+    df.write.options(**CSV_OPTIONS).option("sep", sep).csv(path)
 
 
 def write_report_csv(report: DataFrame, path: str, sep: str = ",") -> None:
@@ -71,75 +54,4 @@ def write_export_csv(rows: DataFrame, path: str) -> None:
            .sortWithinPartitions("file_path", "line_no")
            .select("file_path", F.col("date").alias("Date"), F.col("amount").alias("Amount"),
                    F.col("description").alias("Description")))
-    out.write.mode("overwrite").partitionBy("file_path").options(**CSV_OPTIONS).csv(path)
-
-
-def new_version(root: str) -> str:
-    """A fresh version folder name below ``root`` (time-ordered)."""
-    return f"{root.rstrip('/')}/v{time.time_ns():020d}"
-
-
-def write_ledgers(spark: SparkSession, ledgers: DataFrame, root: str, fmt: str = "csv") -> str:
-    """Write every ledger as CSV under a new version folder, then its sidecar.
-
-    Each ledger lands in ``ledger_name=<name>/``, newest date first with NULL
-    dates first; range partitioning splits a large ledger over several part
-    files that are in that order when read in name order.  ``fmt="parquet"``
-    writes typed Parquet instead of CSV text.  The sidecar ``_mapping`` is written after all data, so a
-    version without it is incomplete and readers ignore it; a stopped run
-    leaves the previous version in place.  Returns the version folder.
-    """
-    version = new_version(root)
-    order = ["ledger_name", F.desc_nulls_first("date"), "amount", "description"]
-    ordered = ledgers.repartitionByRange(*order).sortWithinPartitions(*order)
-    if fmt == "parquet":
-        ordered.select("ledger_name", F.col("date").alias(LEDGER_HEADER[0]),
-                       F.col("amount").alias(LEDGER_HEADER[1]),
-                       F.col("description").alias(LEDGER_HEADER[2])) \
-            .write.mode("errorifexists").partitionBy("ledger_name").parquet(f"{version}/data")
-    elif fmt == "csv":
-        data = ordered.select("ledger_name",
-                              F.date_format("date", "yyyy-MM-dd").alias(LEDGER_HEADER[0]),
-                              format_plain_amount("amount").alias(LEDGER_HEADER[1]),
-                              F.col("description").alias(LEDGER_HEADER[2]))
-        data.write.mode("errorifexists").partitionBy("ledger_name").options(**LEDGER_WRITE).csv(
-            f"{version}/data")
-    else:
-        raise ValueError(f"unsupported ledger format: {fmt}")
-    sidecar = spark.createDataFrame([(json.dumps(LEDGER_MAPPING),)], "value string")
-    sidecar.coalesce(1).write.mode("errorifexists").text(f"{version}/_mapping")
-    return version
-
-
-def latest_ledger_version(spark: SparkSession, root: str) -> str | None:
-    """The newest version folder below ``root`` whose sidecar exists."""
-    try:
-        marks = spark.read.text(f"{root.rstrip('/')}/v*/_mapping").select(
-            F.col("_metadata.file_path").alias("p"))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-    found = marks.select(F.regexp_extract("p", r"/(v[0-9]+)/_mapping/", 1).alias("v")) \
-        .agg(F.max("v")).collect()[0][0]
-    return f"{root.rstrip('/')}/{found}" if found else None
-
-
-def read_ledgers(spark: SparkSession, root: str, fmt: str = "csv") -> DataFrame:
-    """Ledgers of the newest complete version, typed through the sidecar."""
-    version = latest_ledger_version(spark, root)
-    if version is None:
-        return spark.createDataFrame(
-            [], "ledger_name string, date date, amount decimal(18,2), description string")
-    if fmt == "parquet":
-        typed = (spark.read.schema("Date date, Amount decimal(18,2), Description string, ledger_name string")
-                 .parquet(f"{version}/data"))
-        return typed.select("ledger_name", F.col("Date").alias("date"),
-                            F.col("Amount").alias("amount"),
-                            F.col("Description").alias("description"))
-    raw = (spark.read.options(**LEDGER_READ)
-           .schema("Date string, Amount string, Description string, ledger_name string")
-           .csv(f"{version}/data"))
-    return raw.select("ledger_name", F.to_date("Date", "yyyy-MM-dd").alias("date"),
-                      F.col("Amount").cast("decimal(18,2)").alias("amount"),
-                      F.col("Description").alias("description"))
+    out.write.partitionBy("file_path").options(**CSV_OPTIONS).csv(path)

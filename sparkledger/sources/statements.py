@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.parsing import (DEFAULT_DATE_FORMAT, amount_is_valid, date_is_valid,
+from ..functions.parsing import (DEFAULT_DATE_FORMAT, amount_is_finite, amount_is_valid, date_is_valid,
                                  parse_amount, parse_date, present_text, strftime_regex)
 from ..functions.patterns import reader_for
 from ..operators.sizing import broadcast_if_small
@@ -139,6 +139,7 @@ def check_rows(rows: DataFrame, keep_cells: bool = True, blank_text: bool = Fals
         (desc_text if blank_text else F.when(present_text(desc_text).isNotNull(), desc_text)).alias("description"),
         date_is_valid(date_text, regex=F.col("date_regex")).alias("date_ok"),
         amount_is_valid(amount_text).alias("amount_ok"),
+        amount_is_finite(amount_text).alias("amount_finite"),
     )
 
 

@@ -25,7 +25,7 @@ from .. import tables as t
 from ..functions.parsing import (amount_is_valid, iso_date_is_valid, parse_amount,
                                  parse_iso_date, truncate_amount_text)
 from ..functions.text import normalize_description
-from ..operators import balances as bal
+from ..operators import accounts as bal
 from ..operators import ledgers as led
 from ..operators import overlap as ov
 from ..session import read_if_exists, scratch_path
@@ -231,7 +231,7 @@ def run_overlap_scores(spark: SparkSession, root: str, run_dir: str, probe: str,
         truncate_amount_text(F.col("amount_text")).alias("amount_int"),
         normalize_description(F.col("description")).alias("description_norm"))
         .dropDuplicates(["file_path", *ov.KEY_COLUMNS]))
-    bad = checked.where(~F.col("amount_ok")).select("file_path").dropDuplicates(["file_path"])
+    bad = checked.where(~F.col("amount_finite")).select("file_path").dropDuplicates(["file_path"])
     q_keys = _append(keys, run_dir, "keys")
     q_bad = _append(bad, run_dir, "bad_amounts")
     _run(q_keys)

@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from sparkledger.operators import balances as bal
+from sparkledger.operators import accounts as bal
 from sparkledger.sources.snapshots import snapshot_rejects, typed_snapshot_rows
 
 

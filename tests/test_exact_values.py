@@ -5,7 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from sparkledger.functions.parsing import truncate_amount_text
+from sparkledger.functions.parsing import amount_is_finite, truncate_amount, truncate_amount_text
 from sparkledger.functions.porter import stem
 from sparkledger.operators.profiles import profile
 from sparkledger.sources.files import read_export_files
@@ -18,6 +18,17 @@ def test_amounts_are_truncated_from_their_exact_text(spark):
     assert {r.t: r.n for r in rows.collect()} == want
 
 
+def test_numbers_are_truncated_without_rounding(spark):
+    rows = spark.createDataFrame([(12.999,), (-12.999,), (0.999,), (None,), (1e300,)], "a double")
+    assert [r[0] for r in rows.select(truncate_amount(F.col("a"))).collect()] == [12, -12, 0, None, None]
+
+
+def test_only_texts_without_a_finite_number_are_bad(spark):
+    want = {"1e17": True, "1e300": True, "1e400": False, "NaN": False, "(42.10)": False, "": True, " 1,5 ": True}
+    rows = spark.createDataFrame([(k,) for k in want], "t string").select("t", amount_is_finite(F.col("t")).alias("ok"))
+    assert {r.t: r.ok for r in rows.collect()} == want
+
+
 def test_mean_keeps_all_decimals(spark):
     rows = spark.createDataFrame([("a", Decimal("1.00")), ("a", Decimal("1.00")), ("a", Decimal("0.01")), ("b", None)],
                                  "g string, amount decimal(18,2)")

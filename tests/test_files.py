@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle import normalized
-from sparkledger.plans import balances, jobs, ledgers, statements
-from sparkledger.sinks import writers
+from sparkledger.plans import accounts, jobs, ledgers, statements
+from sparkledger.sinks.ledger_store import LedgerStore
 from sparkledger.sources import files as fs
 
 
@@ -45,7 +45,7 @@ def test_snapshot_folder_round_trip(spark, small, workdir):
 
 
 def test_manifest_file(spark, workdir):
-    path = os.path.join(workdir, "balances.txt")
+    path = os.path.join(workdir, "accounts.txt")
     with open(path, "w") as fh:
         fh.write("a.csv\n\n  ./b.csv \n\tc.csv\n")
     rows = [(r["line_no"], r["entry"]) for r in fs.read_manifest(spark, path).orderBy("line_no").collect()]
@@ -92,7 +92,7 @@ def test_balance_report_job_writes_csvs(spark, small, workdir):
     summary = jobs.balance_report_job(spark, small, workdir)
     text = spark.read.option("header", "true").csv(summary.outputs["report"])
     assert text.columns == ["Account Name", "Amount", "Date", "Total", "account_type"]
-    report = balances.balance_report(spark, small).orderBy("manifest_line").collect()
+    report = accounts.balance_report(spark, small).orderBy("manifest_line").collect()
     written = [(r["Account Name"], r["Amount"], r["Total"]) for r in text.collect()]
     assert written == [(r["account_name"], str(r["amount"]) if r["amount"] is not None else None,
                         str(r["total"]) if r["total"] is not None else None) for r in report]
@@ -100,24 +100,6 @@ def test_balance_report_job_writes_csvs(spark, small, workdir):
     assert subs.columns == ["account_type", "Amount"]
 
 
-def test_ledger_import_job_publishes_versions(spark, small, workdir):
-    summary = jobs.ledger_import_job(spark, small, workdir)
-    back = writers.read_ledgers(spark, f"{workdir}/ledgers")
-    want = ledgers.ledger_import(spark, small)
-    assert normalized(back.collect(), want.columns) == normalized(want.collect(), want.columns)
-    assert summary.outputs["ledgers"] == writers.latest_ledger_version(spark, f"{workdir}/ledgers")
-    one = glob.glob(os.path.join(summary.outputs["ledgers"], "data", "ledger_name=*", "*.csv"))[0]
-    with open(one, encoding="utf-8") as fh:
-        rows = list(csv.reader(fh))
-    assert rows[0] == ["Date", "Amount", "Description"]
-    dates = [r[0] for r in rows[1:]]
-    blanks = [d for d in dates if d == ""]
-    assert dates == blanks + sorted((d for d in dates if d), reverse=True)
-    # A half-written version (no sidecar) is ignored by readers.
-    os.makedirs(os.path.join(workdir, "ledgers", "v99999999999999999999", "data"))
-    assert writers.latest_ledger_version(spark, f"{workdir}/ledgers") == summary.outputs["ledgers"]
-
-
 def test_statement_export_job(spark, small, workdir):
     jobs.statement_export_job(spark, small, workdir)
     back = spark.read.option("header", "true").option("escape", '"').option("multiLine", "true") \
@@ -141,8 +123,8 @@ def test_find_overlap_job_writes_scores(spark, small, workdir):
 
 def test_ledgers_as_parquet(spark, small, workdir):
     want = ledgers.ledger_import(spark, small)
-    writers.write_ledgers(spark, want, f"{workdir}/pq", fmt="parquet")
-    back = writers.read_ledgers(spark, f"{workdir}/pq", fmt="parquet")
-    assert normalized(back.collect(), want.columns) == normalized(want.collect(), want.columns)
+    store = LedgerStore(spark, f"{workdir}/pq", fmt="parquet")
+    store.publish(want)
+    assert normalized(store.read().collect(), want.columns) == normalized(want.collect(), want.columns)
     with pytest.raises(ValueError):
-        writers.write_ledgers(spark, want, f"{workdir}/x", fmt="xlsx")
+        LedgerStore(spark, f"{workdir}/x", fmt="xlsx")

@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from sparkledger.session import read_if_exists
-from sparkledger.sinks import writers
+from sparkledger.sinks.ledger_store import LedgerStore
 
 
 @pytest.mark.parametrize("fmt", ["csv", "parquet"])
@@ -15,9 +15,10 @@ def test_ledgers_read_back_as_written(spark, workdir, fmt):
     rows = [("007", dt.date(2024, 2, 3), Decimal("-1.50"), ""), ("007", None, Decimal("2.00"), None),
             ("a/b", dt.date(2024, 2, 4), None, ' "quoted", text ')]
     ledgers = spark.createDataFrame(rows, "ledger_name string, date date, amount decimal(18,2), description string")
-    assert writers.read_ledgers(spark, f"{workdir}/none", fmt).count() == 0
-    writers.write_ledgers(spark, ledgers, f"{workdir}/ledgers", fmt)
-    back = writers.read_ledgers(spark, f"{workdir}/ledgers", fmt)
+    store = LedgerStore(spark, f"{workdir}/ledgers", fmt)
+    assert store.read().count() == 0
+    store.publish(ledgers)
+    back = store.read().select(*ledgers.columns)
     assert {tuple(r) for r in back.collect()} == set(rows)
 
 

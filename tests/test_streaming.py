@@ -6,7 +6,7 @@ import shutil
 import pyarrow.parquet as pq
 
 from oracle import normalized
-from sparkledger.plans import balances, ledgers
+from sparkledger.plans import accounts, ledgers
 from sparkledger.streaming import jobs
 
 TABLES = ("balance_manifest", "snapshot_files", "account_categories", "statement_files",
@@ -44,8 +44,8 @@ def test_latest_snapshots_and_report_survive_restart(spark, small, workdir):
             pq.write_table(part.slice(0, 5), os.path.join(folder, f"part-{i}-again.parquet"))
         latest = jobs.run_latest_snapshots(spark, root, run_latest, max_files=1)
         report = jobs.run_balance_report(spark, root, run_report, max_files=1)
-    assert _rows(latest) == _rows(balances.latest_snapshot_per_file(spark, small))
-    assert _rows(report) == _rows(balances.balance_report(spark, small))
+    assert _rows(latest) == _rows(accounts.latest_snapshot_per_file(spark, small))
+    assert _rows(report) == _rows(accounts.balance_report(spark, small))
 
 
 def test_ledger_import_stream_matches_distinct_batch(spark, small, workdir):
