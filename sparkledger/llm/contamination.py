@@ -27,6 +27,8 @@ WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"    # before it
 #: Most benchmark shingles that are broadcast; at under 100 bytes each they
 #: take at most 50 MB.  More are joined by a shuffle.
 MAX_BROADCAST_SHINGLES = 500_000
+#: Most row hashes that are broadcast: 16 MB, or about 64 MB as a hash table.
+MAX_BROADCAST_ROWS = 2_000_000
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -104,7 +106,9 @@ def find_passages(docs: DataFrame, items: DataFrame, window: int = WINDOW) -> Da
                          .where("at >= offset").groupBy("_row")
                          .agg(F.collect_set(F.struct((F.col("at") - F.col("offset")).alias("start"), "length"))
                               .alias("_places")), "places")
-    found = (named.join(places, "_row").select(*keys, split_words(F.col("text")).alias("_words"), "_places")
+    # Only documents with places move on; the ids that say so take 8 bytes each.
+    held = named.join(broadcast_if_small(places.select("_row"), MAX_BROADCAST_ROWS), "_row", "left_semi")
+    found = (held.join(places, "_row").select(*keys, split_words(F.col("text")).alias("_words"), "_places")
              .select(*keys, "_words", F.explode("_places").alias("_place"))
              .select(*keys, "_place.*", F.slice("_words", F.col("_place.start") + 1, F.col("_place.length")).alias("window")))
     return found.join(windows, "window").select(*keys, "item_id", "start", "length")
