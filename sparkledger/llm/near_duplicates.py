@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkledger.llm.words import Words, find_words, mix, shingle_hashes, slices
@@ -149,6 +149,69 @@ def _linked(pairs: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
             .select("src", "dst"))
 
 
+def _open_pairs(grouped: DataFrame, classes: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``src, dst`` with one head but different classes that may be similar enough.
+
+    ``grouped``: ``node, head``.  Two documents share at most as many of their
+    head's shingles as the one with fewer of them has.  If that isn't enough,
+    they must also share shingles that the head lacks, so they are found by
+    these; only the others are paired for having the same head.  Edited copies of
+    one text have few such shingles in common, so a large group gives few pairs.
+    """
+    classed = materialize(grouped.where("node != head").join(classes, "node", "left")
+                          .select("node", "head", F.coalesce("component", "node").alias("component")), "classed")
+    # The largest class stays on one side, so it never meets itself.
+    main = (classed.groupBy("head", "component").agg(F.count("*").alias("n"))
+            .groupBy("head").agg(F.max(F.struct("n", "component")).alias("_main"), F.count("*").alias("_classes"))
+            .where("_classes > 1").select("head", F.col("_main.component").alias("main")))
+    own, of_head = sets.toDF("node", "_own"), sets.toDF("head", "_head")
+    compared = materialize(
+        classed.join(main, "head").join(own, "node").join(of_head, "head")
+        .select("head", "main", "node", "component", F.size("_own").alias("n"),
+                F.size(F.array_intersect("_own", "_head")).alias("inside"), F.array_except("_own", "_head").alias("outside")),
+        "compared")
+    least = compared.groupBy("head").agg(F.min("n").alias("least"))
+    share = threshold / (1 + threshold)    # of both sizes, that two sets must have in common
+    names = ["node", "component", "n", "inside"]
+    src = compared.where("component != main").select("head", "outside", *(F.col(c).alias(f"src_{c}") for c in names))
+    dst = compared.select("head", "main", "outside", *(F.col(c).alias(f"dst_{c}") for c in names))
+    apart = (F.col("src_component") != F.col("dst_component")) & (
+        (F.col("dst_component") == F.col("main")) | (F.col("src_node") < F.col("dst_node")))
+    enough = share * (F.col("src_n") + F.col("dst_n")) - 1e-9
+    inside = F.least("src_inside", "dst_inside")
+
+    # Rarest first, two sets that share k of them share one of all but the last k - 1.
+    loose = compared.select("head", "node", F.explode("outside").alias("shingle"))
+    seen = loose.groupBy("head", "shingle").agg(F.count("*").alias("seen")).where("seen > 1")
+    order = Window.partitionBy("head", "node").orderBy(F.desc("seen"), "shingle")
+    needed = F.ceil(share * (F.col("n") + F.col("least")) - 1e-9) - F.col("inside")
+    first = materialize(
+        loose.join(seen, ["head", "shingle"]).withColumn("from_end", F.row_number().over(order))
+        .join(compared.drop("outside", "main"), ["head", "node"]).join(least, "head")
+        .where(F.col("from_end") >= needed).select("head", "node", "shingle", "from_end"), "rare-shingles")
+
+    def exploded(side: DataFrame, name: str) -> DataFrame:
+        rare = first.withColumnsRenamed({"node": f"{name}_node", "from_end": f"{name}_left"})
+        return side.drop("outside").join(rare, ["head", f"{name}_node"])
+
+    pair = ["src_node", "dst_node"]
+    left = F.least("src_left", "dst_left")     # most that two sets share from their rarest common shingle on
+    by_shingle = (exploded(src, "src").join(exploded(dst, "dst"), ["head", "shingle"]).where(apart & (inside + left >= enough))
+                  .select("head", *pair).distinct())
+    outside = [compared.select("head", F.col("node").alias(f"{x}_node"), F.col("outside").alias(f"{x}_outside"),
+                               F.col("n").alias(f"{x}_n"), F.col("inside").alias(f"{x}_inside")) for x in ("src", "dst")]
+    by_shingle = (by_shingle.join(outside[0], ["head", "src_node"]).join(outside[1], ["head", "dst_node"])
+                  .where(inside + F.size(F.array_intersect("src_outside", "dst_outside")) >= enough).select(*pair))
+
+    def may_suffice(side: DataFrame, name: str) -> DataFrame:
+        return (side.drop("outside").join(least, "head")
+                .where(F.col(f"{name}_inside") >= share * (F.col(f"{name}_n") + F.col("least")) - 1e-9).drop("least"))
+
+    by_head = may_suffice(src, "src").join(may_suffice(dst, "dst"), "head").where(apart & (inside >= enough)).select(*pair)
+    return by_shingle.unionByName(by_head).select(
+        F.least(*pair).alias("src"), F.greatest(*pair).alias("dst")).distinct()
+
+
 def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id, class_id`` of every document; ``class_id`` is the smallest id
     that can be reached from it through linked documents.
@@ -184,21 +247,7 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = THRESHOLD) -> Dat
              .join(src, "src").join(dst, "dst").where(_may_link(threshold)).select("src", "dst"))
     links = materialize(_linked(stars, sets, threshold), "links")
     first = connected_components(links)
-    # What is left to compare: documents that share a band but not a class.
-    # In each band the largest class stays on one side, so it never meets itself.
-    classed = materialize(shared.join(heads, "band").join(first, "node", "left")
-                          .select("band", "node", "head", F.coalesce("component", "node").alias("component")), "classed")
-    main = (classed.groupBy("band", "component").agg(F.count("*").alias("n"))
-            .groupBy("band").agg(F.max(F.struct("n", "component")).alias("_main"), F.count("*").alias("_classes"))
-            .where("_classes > 1").select("band", F.col("_main.component").alias("main")))
-    open_bands = classed.join(main, "band")
-    others = (open_bands.where("component != main and node != head")
-              .select("band", F.col("node").alias("src"), F.col("component").alias("src_class")).join(src, "src"))
-    members = (open_bands.where("node != head")
-               .select("band", F.col("node").alias("dst"), F.col("component").alias("dst_class"), "main").join(dst, "dst"))
-    once = (F.col("dst_class") == F.col("main")) | (F.col("src") < F.col("dst"))
-    rest = (others.join(members, "band").where((F.col("src_class") != F.col("dst_class")) & once & _may_link(threshold))
-            .select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+    rest = _open_pairs(shared.join(heads, "band").select("node", "head").distinct(), first, sets, threshold)
     more = _linked(rest, sets, threshold)
     classes = (nodes.select("doc_id", "node").distinct().join(connected_components(links.unionByName(more)), "node", "left")
                .groupBy("doc_id").agg(F.min(F.coalesce("component", "node")).alias("class_id")))
