@@ -23,6 +23,7 @@ their fingerprints instead, over all tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,8 @@ _SPAN = WINDOW - GRAM + 1    # three-word runs in a window
 _LAST = np.iinfo(np.int64).max
 #: Bucket strings are compared in groups of at least this many; a bucket with more is split.
 _BUCKET_ROWS = 20_000
+#: The buckets are filled in turns, so that only a part of all strings lies on disk at a time.
+_TURNS = 2
 
 
 def _runs(words, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -91,13 +94,15 @@ def _packed(words, starts: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.array([data[i:j] for i, j in zip(low, high)], pa.binary())
 
 
-def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Each different super-k-mer of a slice, with its least and greatest document."""
+def _send(batches: Iterator[pa.RecordBatch], turn: int) -> Iterator[pa.RecordBatch]:
+    """Each different super-k-mer of a slice whose bucket has this turn, with its least and greatest document."""
     for batch in batches:
         for part in slices(batch):
             words = find_words(part.column("text"))
             hashes = words.hashes()
             starts, sizes, keys = _runs(words, hashes)
+            now = np.flatnonzero(keys % np.uint64(_TURNS) == turn)
+            starts, sizes, keys = starts[now], sizes[now], keys[now]
             if not len(starts):
                 continue
             name, _ = _names(_fingerprints(hashes), starts, sizes)
@@ -237,11 +242,15 @@ def find_repeats(docs: DataFrame, bucket_rows: int = _BUCKET_ROWS) -> DataFrame:
     Buckets of more than ``bucket_rows`` strings are split."""
     ship_package(docs.sparkSession)
     keyed = _with_keys(docs)
-    sent = keyed.select("doc", "text").mapInArrow(_send, "bucket long, packed binary, least long, most long")
-    compared = materialize(sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
-        lambda batches: _compare(batches, bucket_rows),
-        "name_a long, name_b long, first array<long>, print_a array<long>, print_b array<long>, least long, most long"),
-        "first-documents")
+    turns = []
+    for turn in range(_TURNS):
+        sent = keyed.select("doc", "text").mapInArrow(
+            lambda batches, turn=turn: _send(batches, turn), "bucket long, packed binary, least long, most long")
+        turns.append(materialize(sent.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
+            lambda batches: _compare(batches, bucket_rows),
+            "name_a long, name_b long, first array<long>, print_a array<long>, print_b array<long>, least long, most long"),
+            "first-documents"))
+    compared = reduce(DataFrame.unionByName, turns)
     firsts = compared.where("first is not null").select("name_a", "name_b", "first")
     split = compared.where("first is null")
     if not split.isEmpty():
