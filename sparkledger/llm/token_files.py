@@ -39,6 +39,9 @@ from sparkledger.session import materialize, ship_package
 BLOCK_IDS = 1 << 16
 #: A worker forgets its known words when their ids number more than this.
 CACHED_IDS = 3_000_000
+#: Words that a worker keeps from one task to the next; the others would only take
+#: memory from whatever runs there meanwhile.
+KEPT_WORDS = 50_000
 
 BLOCK_SCHEMA = ("shard int, block int, first_id long, n_ids int, bits int, payload binary, "
                 "doc_ids array<long>, doc_starts array<int>")
@@ -108,6 +111,15 @@ class TextEncoder:
         self.edges = np.zeros(1 << 14, dtype=np.int64)    # where each word's ids begin, and the last end
         self.entries = 0
 
+    def trim(self) -> None:
+        """Keep the first words only, most of which are frequent ones."""
+        if self.entries > KEPT_WORDS:
+            self.inner, self.leading = ({word: k for word, k in known.items() if 0 <= k < KEPT_WORDS}
+                                        for known in (self.inner, self.leading))
+            self.entries = KEPT_WORDS
+            self.pool = self.pool[:self.edges[KEPT_WORDS]].copy()
+            self.edges = self.edges[:KEPT_WORDS + 1].copy()
+
     def _add(self, ids: np.ndarray, sizes: np.ndarray) -> int:
         """Take up words, given their ids one after the other; returns the first one's entry."""
         used, first = self.edges[self.entries], self.entries
@@ -244,6 +256,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str, end_id: int, *, id_co
                         block, first, held, n_held = block + 1, first + n_held, [], 0
         if held:
             yield close()
+        encoder.trim()
 
     rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("string").alias("text"))
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
