@@ -4,9 +4,9 @@ A page becomes a tree of elements.  What is boilerplate by its tag, its class or
 id names, or because it is hidden is left out.  Every other element gets a
 density, its characters per tag, lowered the more of them are links; the
 element whose children have the largest sum of densities holds the main text.
-If an ``article`` or ``main`` element surrounds it, that element is the text.
-Otherwise the least density on the way up to the body is the threshold for the
-neighbours that belong to it as well.
+What stands beside it or beside an element around it belongs to it as well if it
+isn't mostly links: paragraphs, headings, lists and the like however short they
+are, and containers that reach the least density on the way up to the body.
 """
 
 from __future__ import annotations
@@ -33,6 +33,9 @@ BOILERPLATE = RAW | frozenset("head nav footer aside form button select dialog m
 BLOCKS = frozenset("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol optgroup option p
     pre section summary table tbody td tfoot th thead tr ul""".split())
+#: Blocks of text, as opposed to containers.
+TEXT = frozenset("p h1 h2 h3 h4 h5 h6 hgroup header blockquote pre ul ol dl table figure address b em i span strong a".split())
+LINKS = 0.3     # least share of link text in a block that is mostly links
 #: A start tag that ends an open element of the given kinds, up to a border.
 CLOSES = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
@@ -200,16 +203,17 @@ def extract(page: str | None) -> str:
     path = [best]
     while path[-1].parent is not None:
         path.append(path[-1].parent)
+    least = min((n.density for n in path if n.tag not in ("#page", "html")), default=0)
     spans = [(best.begin, best.end)]
-    frame = next((n for n in reversed(path) if n.tag == "article"), None) or next((n for n in path if n.tag == "main"), None)
-    if frame is not None:
-        spans = [(frame.begin, frame.end)]
-    else:
-        inner = [n for n in path if n.tag not in ("#page", "html")]
-        least = min((n.density for n in inner), default=0)
-        for node, above in zip(path, path[1:]):
-            spans += [(c.begin, c.end) for c in above.children if c is not node and (
-                c.density >= least > 0 and c.link_chars < 0.3 * c.chars or c.tag in ("h1", "h2"))]
+    for node, above in zip(path, path[1:]):
+        at = above.begin
+        for child in above.children:
+            spans.append((at, child.begin))   # text of the surrounding element itself
+            at = child.end
+            if child is not node and child.link_chars < LINKS * child.chars and (
+                    child.tag in TEXT or child.density >= least):
+                spans.append((child.begin, child.end))
+        spans.append((at, above.end))
     blocks: list[str] = []
     for begin, end in sorted(spans):
         block: list[str] = []

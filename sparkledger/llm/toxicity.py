@@ -26,8 +26,7 @@ from sparkledger.llm.quality import fit_network
 from sparkledger.session import materialize, ship_package
 
 MAX_LABELLED = 20_000     # labelled documents that are learned, by a hash of their id
-MAX_TERMS = 5_000         # most telling terms kept
-LEAST_SHARE = 0.01        # of the toxic documents, that a term must be in
+LEAST_USES = 3            # different words that come before a term in toxic documents
 STEMS = (4, 8)            # letters of a stem
 CONTEXT = 60              # characters on each side of a match
 _CACHED_WORDS = 300_000
@@ -163,21 +162,19 @@ def learn_lexicon(rows: DataFrame) -> tuple[list[str], list[str], frozenset[str]
     uses = F.transform(F.sequence(F.lit(1), F.size("words") - 1), lambda k: F.struct(
         F.get("words", k).alias("word"), F.get("words", k - 1).alias("before")))
     seen = (rows.select("toxic", words.alias("words")).where(F.size("words") > 1)
-            .select("toxic", F.explode(uses).alias("use")).select("toxic", "use.*").where(F.length("word").between(3, 40))
+            .select("toxic", F.explode(uses).alias("use")).select("toxic", "use.*").where("word != ''")
             .groupBy("word", "before").agg(F.min("toxic").alias("toxic")))
     counts = materialize(seen.groupBy("word").agg(F.sum("toxic").alias("bad"), F.count("*").alias("n")), "word-counts")
     n, bad = counts.agg(F.sum("n"), F.sum("bad")).first()
     if not bad or bad == n:
         return [], [], frozenset()
-    toxic_texts = rows.where("toxic = 1").count()
     surplus = F.col("bad") * F.log(F.col("bad") / F.col("n") * (n / bad))
-    least = max(3, LEAST_SHARE * toxic_texts)
 
     def telling(candidates: DataFrame) -> DataFrame:
-        candidates = candidates.where(F.col("n") >= 3)
+        candidates = candidates.where(F.col("n") >= LEAST_USES)
         beyond_chance = surplus > np.log(candidates.count() + 1) + 3
-        return (candidates.where((F.col("bad") >= least) & (F.col("bad") >= 0.9 * F.col("n")) & beyond_chance)
-                .orderBy(F.desc(surplus), "term").limit(MAX_TERMS))
+        return (candidates.where((F.col("bad") >= LEAST_USES) & (F.col("bad") >= 0.9 * F.col("n")) & beyond_chance)
+                .orderBy(F.desc(surplus), "term"))
 
     whole = [r.term for r in telling(counts.withColumnRenamed("word", "term")).select("term").collect()]
     prefixes = F.transform(F.sequence(F.lit(STEMS[0]), F.lit(STEMS[1])), lambda k: F.substring("word", F.lit(1), k))
