@@ -2,13 +2,15 @@
 
 Exact quartiles use the nearest-rank position ``round((n-1)*q)`` (halves up)
 of the ascending non-null values.  They are computed from a histogram of
-``(group, value) -> count``: the histogram is built with partial aggregation,
-and only its distinct values are ranked per group, so a group holding a
-third of all rows costs one task as many rows as it has distinct values.
+``(group, value) -> count``, built with partial aggregation.  Its values are
+first counted by range; only the ranges that hold a quartile are then ranked,
+each on its own, so a group holding a third of all rows isn't ranked in one task.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,21 +21,28 @@ def _position(n: Column, q: float) -> Column:
     return F.floor((n - F.lit(1)) * F.lit(q) + F.lit(0.5)).cast("long")
 
 
+def _value_range(value: Column) -> Column:
+    """A range number that never falls as the value grows: steps of 3%, so at most a few thousand exist."""
+    size = F.floor(F.log1p(F.abs(value.cast("double"))) * 32)
+    return F.when(value < 0, -size - 1).otherwise(size)
+
+
 def exact_quartiles(df: DataFrame, group: str, value: str) -> DataFrame:
     """``group, q25, q50, q75`` of the non-null values of each group."""
-    vals = df.where(F.col(value).isNotNull())
-    hist = vals.groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding,
-                                                             Window.currentRow)
-    ranked = hist.withColumn("_hi", F.sum("_c").over(w)).withColumn("_lo", F.col("_hi") - F.col("_c"))
-    n = vals.groupBy(group).agg(F.count(F.lit(1)).alias("_n"))
-    joined = ranked.join(n, group)
-    aggs = []
-    for name, q in QUARTILES.items():
-        pos = _position(F.col("_n"), q)
-        hit = (F.col("_lo") <= pos) & (pos < F.col("_hi"))
-        aggs.append(F.max(F.when(hit, F.col(value))).cast("double").alias(name))
-    return joined.groupBy(group).agg(*aggs)
+    hist = (df.where(F.col(value).isNotNull()).groupBy(group, value).agg(F.count(F.lit(1)).alias("_c"))
+            .withColumn("_range", _value_range(F.col(value))))
+    whole = Window.partitionBy(group)
+    ranges = (hist.groupBy(group, "_range").agg(F.sum("_c").alias("_in"))
+              .withColumn("_n", F.sum("_in").over(whole))
+              .withColumn("_before", F.sum("_in").over(whole.orderBy("_range")) - F.col("_in")))
+    places = {name: _position(F.col("_n"), q) for name, q in QUARTILES.items()}
+    holds = reduce(Column.__or__, [(F.col("_before") <= at) & (at < F.col("_before") + F.col("_in")) for at in places.values()])
+    inside = Window.partitionBy(group, "_range").orderBy(value)
+    ranked = (hist.join(ranges.where(holds).drop("_in"), [group, "_range"])
+              .withColumn("_hi", F.col("_before") + F.sum("_c").over(inside)).withColumn("_lo", F.col("_hi") - F.col("_c")))
+    return ranked.groupBy(group).agg(*(
+        F.max(F.when((F.col("_lo") <= at) & (at < F.col("_hi")), F.col(value))).cast("double").alias(name)
+        for name, at in places.items()))
 
 
 def profile(df: DataFrame, group: str, amount: str = "amount", date: str = "date",

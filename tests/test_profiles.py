@@ -1,5 +1,7 @@
 import math
 import os
+import random
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -48,3 +50,17 @@ def test_approx_against_exact(spark, medium):
     good = sum(abs(distinct[k]["n_distinct_est"] - v) <= 0.05 * v for k, v in exact.items())
     assert good >= 0.95 * len(exact)
     assert all(r["n_distinct_est"] <= r["n_rows"] for r in distinct.values())
+
+
+def test_quartiles_of_wide_and_narrow_groups(spark):
+    """Values over many ranges, in one range, of both signs, and with repeats."""
+    dice = random.Random(5)
+    groups = {"wide": [dice.choice([-1, 1]) * 10 ** dice.uniform(-2, 9) for _ in range(501)],
+              "narrow": [100 + dice.randint(0, 99) / 100 for _ in range(400)], "same": [-7.25] * 9, "one": [0.0], "two": [-0.01, 0.01]}
+    rows = [(g, Decimal(str(round(v, 2)))) for g, vs in groups.items() for v in vs] + [("none", None)]
+    table = spark.createDataFrame(rows, "g string, v decimal(18,2)")
+    want = {}
+    for g in groups:
+        values = sorted(v for name, v in rows if name == g)
+        want[g] = tuple(float(values[int((len(values) - 1) * q + 0.5)]) for q in (0.25, 0.5, 0.75))
+    assert {r[0]: tuple(r)[1:] for r in profiles.exact_quartiles(table, "g", "v").collect()} == want
