@@ -13,16 +13,18 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from urllib.parse import unquote
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..functions.patterns import matches_glob, reader_for
 
-CSV_READ = {"escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
+CSV_READ = {"escape": '"', "mode": "PERMISSIVE"}
+
+# A file's column mapping lies beside it, under the file's name with this added.
+MAPPING_SUFFIX = ".mapping.json"
 
 AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
 
@@ -42,8 +44,8 @@ def _quote_re(text: str) -> str:
 
 
 def _decoded(col):
-    """``_metadata.file_path`` is percent-encoded; decode it."""
-    return F.url_decode(col)
+    """``_metadata.file_path`` is percent-encoded, but for plus signs; decode it."""
+    return F.url_decode(F.replace(col, F.lit("+"), F.lit("%2B")))
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str | None = None) -> DataFrame:
@@ -78,6 +80,35 @@ def _scan_order(df: DataFrame) -> DataFrame:
         "_seq", F.monotonically_increasing_id())
 
 
+def _csv_groups(spark: SparkSession, targets: list[str], **options: str) -> list[tuple[bool, list[str]]]:
+    """Paths of the CSV files in ``targets``, as ``(multi_line, paths)``.
+
+    Only a record with a line break inside quotes spans lines, and its first
+    line then has an odd number of quotes.  Files without such a line can be
+    split among tasks; the others are read by one task each.  Files without
+    any line are left out.
+    """
+    odd = F.max(F.regexp_count("value", F.lit('"')) % 2)
+    lines = spark.read.options(**options).text(targets)
+    found = (lines.select(F.col("_metadata.file_path").alias("path"), "value").groupBy("path")
+             .agg(odd.alias("odd")).select(_decoded(F.col("path")), "odd").collect())   # one row a file
+    groups = [(bool(multi), sorted(path for path, odd in found if odd == multi)) for multi in (0, 1)]
+    return [(multi, paths) for multi, paths in groups if paths]
+
+
+def _read_csv(spark: SparkSession, groups: list[tuple[bool, list[str]]], schema: str, header: bool) -> DataFrame:
+    """The records of all ``groups`` with ``_path``, ``_block`` and ``_seq`` in scan order."""
+    reader = spark.read.options(**CSV_READ).option("header", header).schema(schema)
+    scans = []
+    for multi, paths in groups:
+        rows = reader.option("multiLine", multi).csv(paths)
+        # A bare line feed inside quotes hides from the reader that records end in CR LF.
+        cells = [F.regexp_replace(c, r"\r\z", "").alias(c) if multi else F.col(c) for c in rows.columns]
+        scans.append(_scan_order(rows).select(*cells, "_block", "_seq", F.col("_metadata.file_path").alias("_path")))
+    return reduce(DataFrame.unionByName, scans) if scans else spark.createDataFrame(
+        [], schema + ", _block long, _seq long, _path string")
+
+
 def read_snapshot_lines(spark: SparkSession, folder: str, paths: list[str] | None = None) -> DataFrame:
     """``file_path, line_no, date, amount, account_name`` as text from
     snapshot CSVs (header ``Date,Amount,Account Name``, bound by position).
@@ -85,14 +116,12 @@ def read_snapshot_lines(spark: SparkSession, folder: str, paths: list[str] | Non
     ``line_no`` orders rows within a file (scan order) but is not dense.
     """
     schema = "date string, amount string, account_name string"
-    reader = spark.read.options(**CSV_READ).option("header", "true").schema(schema)
-    targets = [os.path.join(folder, p) for p in paths] if paths else [folder]
-    if not paths:
-        reader = reader.option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv")
-    raw = _scan_order(reader.csv(targets))
-    return raw.select(
-        _decoded(_relative("_metadata.file_path", folder)).alias("file_path"),
-        F.monotonically_increasing_id().alias("line_no"),
+    if paths:
+        groups = _csv_groups(spark, [os.path.join(folder, p) for p in paths])
+    else:
+        groups = _csv_groups(spark, [folder], recursiveFileLookup="true", pathGlobFilter="*.csv")
+    return _read_csv(spark, groups, schema, header=True).select(
+        _decoded(_relative("_path", folder)).alias("file_path"), F.col("_seq").alias("line_no"),
         "date", "amount", "account_name")
 
 
@@ -102,28 +131,71 @@ def read_categories(spark: SparkSession, path: str) -> DataFrame:
             .schema("account_name string, account_type string").csv(path))
 
 
-def read_mapped_csv(spark: SparkSession, path: str, mapping: DataFrame) -> DataFrame:
-    """One bank CSV in canonical columns through a mapping
-    (``columns array<struct<source,target,format>>``, one row)."""
+def read_mappings(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_path, columns`` of every file below ``folder`` with a mapping beside it.
+
+    The mapping of ``a.csv`` is ``a.csv.mapping.json``: ``{"columns": [{"source",
+    "target", "format"}]}``.  One that can't be read has null ``columns``.
+    """
+    found = (spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", "*" + MAPPING_SUFFIX)
+             .text(folder, wholetext=True))
+    path = _decoded(_relative("_metadata.file_path", folder))
+    columns = F.from_json("value", "columns array<struct<source:string,target:string,format:string>>")["columns"]
+    return found.select(F.regexp_replace(path, _quote_re(MAPPING_SUFFIX) + "$", "").alias("file_path"),
+                        columns.alias("columns"))
+
+
+def read_mapped_files(spark: SparkSession, folder: str, paths: list[str],
+                      mappings: DataFrame | None = None) -> DataFrame:
+    """Export files as ``file_path, line_no, date, amount, description``.
+
+    Each file is read through its row in ``mappings`` (``file_path, columns``),
+    by default the mapping that lies beside it.  A file without one needs the
+    columns ``Date``, ``Amount`` and ``Description``.  Files that lack a column
+    give no rows.
+    """
     from . import statements as st
-    files, lines = read_export_files(spark, os.path.dirname(path) or ".",
-                                     [os.path.basename(path)])
-    files = files.withColumn("bank", F.lit("_given")).withColumn("ledger_name", F.lit(None).cast("string"))
-    fmt = mapping.select(F.lit("_given").alias("bank"), "columns")
-    layouts = st.file_layouts(files, fmt)
-    return st.mapped_statement_rows(lines, layouts).select("line_no", "date", "amount", "description")
+    files, lines = read_export_files(spark, folder, paths)
+    mappings = read_mappings(spark, folder) if mappings is None else mappings
+    none = F.lit(None).cast("string")
+    known = files.join(mappings.select("file_path", "columns", F.lit(True).alias("_has_mapping")), "file_path", "left")
+    layouts = st.resolve_layouts(known.withColumns({"bank": none, "ledger_name": none}))
+    return st.mapped_statement_rows(lines, layouts).drop("ledger_name")
+
+
+def read_mapped_csv(spark: SparkSession, path: str, mapping: DataFrame | None = None) -> DataFrame:
+    """One bank CSV in canonical columns through ``mapping`` (one row of
+    ``columns array<struct<source,target,format>>``) or the one beside the file."""
+    folder, name = os.path.dirname(path) or ".", os.path.basename(path)
+    given = None if mapping is None else mapping.select(F.lit(name).alias("file_path"), "columns")
+    return read_mapped_files(spark, folder, [name], given).drop("file_path")
+
+
+def _header_width(spark: SparkSession, groups: list[tuple[bool, list[str]]]) -> int:
+    """At least as many columns as the widest header has.
+
+    Read with one column, a record of several is kept as text too, so its
+    commas can be counted although it may span lines.
+    """
+    schema = "c0 string, _record string"
+    reader = spark.read.options(**CSV_READ).option("columnNameOfCorruptRecord", "_record").schema(schema)
+    widest = 1
+    for multi, paths in groups:
+        records = _scan_order(reader.option("multiLine", multi).csv(paths))
+        first = records.groupBy(F.col("_metadata.file_path")).agg(
+            F.min_by(F.struct("c0", F.regexp_count("_record", F.lit(",")).alias("commas")),
+                     F.struct("_block", "_seq")).alias("first"))
+        widest = max(widest, (first.agg(F.max("first.commas")).first()[0] or 0) + 1)
+    return widest
 
 
 def _csv_exports(spark: SparkSession, folder: str, paths: list[str]) -> tuple[DataFrame, DataFrame]:
     """Header and rows of CSV exports, every cell as text."""
-    targets = [os.path.join(folder, p) for p in paths]
-    # No row has more cells than its line has commas, plus one.
-    widest = spark.read.text(targets).agg(F.max(F.size(F.split("value", ",")))).first()[0] or 1
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType()) for i in range(widest)])
-    raw = _scan_order(spark.read.options(**CSV_READ).option("header", "false").schema(schema).csv(targets))
+    groups = _csv_groups(spark, [os.path.join(folder, p) for p in paths])
+    widest = _header_width(spark, groups)
+    raw = _read_csv(spark, groups, ", ".join(f"c{i} string" for i in range(widest)), header=False)
     cells = F.array(*[F.col(f"c{i}") for i in range(widest)])
-    rows = raw.select(_decoded(_relative("_metadata.file_path", folder)).alias("file_path"),
-                      "_block", "_seq", cells.alias("_cells"))
+    rows = raw.select(_decoded(_relative("_path", folder)).alias("file_path"), "_block", "_seq", cells.alias("_cells"))
     first = rows.groupBy("file_path").agg(F.min(F.struct("_block", "_seq")).alias("_first"))
     tagged = rows.join(first, "file_path").withColumn(
         "_is_header", F.struct("_block", "_seq") == F.col("_first"))
@@ -245,7 +317,3 @@ def glob_export_files(spark: SparkSession, folder: str, pattern: str) -> list[st
 def reader_audit(listing: DataFrame) -> DataFrame:
     """Reader per listed file by extension; files no reader accepts have NULL."""
     return listing.select("file_path", reader_for("file_path").alias("reader"))
-
-
-def decode_path(path: str) -> str:
-    return unquote(path)

@@ -2,6 +2,7 @@
 
 import csv
 import glob
+import json
 import os
 
 import pyarrow as pa
@@ -88,6 +89,49 @@ def test_export_readers_by_extension(spark, workdir):
     assert sorted(str(r["amount"]) for r in mapped) == ["-20.00", "-4.50", "1000.10"]
 
 
+def _write_text(path, text):
+    with open(path, "w", newline="", encoding="utf-8") as fh:
+        fh.write(text)
+
+
+def test_only_files_with_broken_lines_are_read_whole(spark, workdir):
+    """Made-up exports: one is plain and large, one has line breaks inside header and cells."""
+    rows = [[f"{i % 28 + 1:02d}.01.2024", str(i), f"Shop {i}, north"] for i in range(20_000)]
+    _write_csv(os.path.join(workdir, "plain+1 %.csv"), ["Day", "Sum", "Text"], rows)
+    odd = [["1", "a\nb", "x,y"], ["2", 'say "so"\nnow', "z"]]
+    _write_csv(os.path.join(workdir, "broken.csv"), ["No\n.", "Own\ntext", "Description"], odd)
+    _write_text(os.path.join(workdir, "empty.csv"), "")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        files, lines = fs.read_export_files(spark, workdir, ["plain+1 %.csv", "broken.csv", "empty.csv"])
+        assert {r["file_path"]: r["header"] for r in files.collect()} == {
+            "plain+1 %.csv": ["Day", "Sum", "Text"], "broken.csv": ["No\n.", "Own\ntext", "Description"]}
+        got = lines.withColumn("task", F.spark_partition_id()).orderBy("line_no").collect()
+        assert [r["cells"] for r in got if r["file_path"] == "plain+1 %.csv"] == rows
+        assert [r["cells"] for r in got if r["file_path"] == "broken.csv"] == odd
+        assert len({r["task"] for r in got if r["file_path"] == "plain+1 %.csv"}) > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_files_are_read_through_the_mapping_beside_them(spark, workdir):
+    os.makedirs(os.path.join(workdir, "in"))
+    _write_csv(os.path.join(workdir, "in", "a.csv"), ["Text", "Day", "Sum"], [["Tea", "03.02.2024", "-2.50"]])
+    _write_text(os.path.join(workdir, "in", "a.csv.mapping.json"), json.dumps({"columns": [
+        {"source": "Day", "target": "Date", "format": "%d.%m.%Y"}, {"source": "Sum", "target": "Amount"},
+        {"source": "Text", "target": "Description"}]}))
+    _write_csv(os.path.join(workdir, "in", "b.csv"), ["Date", "Amount", "Description"], [["2024-02-04", "1", "Pay"]])
+    _write_csv(os.path.join(workdir, "in", "c.csv"), ["Date", "Amount", "Description"], [["2024-02-04", "1", "Pay"]])
+    _write_text(os.path.join(workdir, "in", "c.csv.mapping.json"), "not a mapping")
+    read = fs.read_mapped_files(spark, workdir, ["in/a.csv", "in/b.csv", "in/c.csv"])
+    want = ["2024-02-03", "-2.50", "Tea"]
+    assert sorted([r["file_path"], str(r["date"]), str(r["amount"]), r["description"]] for r in read.collect()) == [
+        ["in/a.csv", *want], ["in/b.csv", "2024-02-04", "1.00", "Pay"]]
+    one = fs.read_mapped_csv(spark, os.path.join(workdir, "in", "a.csv")).first()
+    assert [str(one["date"]), str(one["amount"]), one["description"]] == want
+
+
 def test_balance_report_job_writes_csvs(spark, small, workdir):
     summary = jobs.balance_report_job(spark, small, workdir)
     text = spark.read.option("header", "true").csv(summary.outputs["report"])
