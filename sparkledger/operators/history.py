@@ -68,12 +68,13 @@ def category_drift(report_lines: DataFrame, categories: DataFrame) -> DataFrame:
         F.coalesce("n_reports", F.lit(0)).cast("long").alias("n_reports"), "last_written")
 
 
-def reconcile(typed: DataFrame, ledgers: DataFrame) -> DataFrame:
-    """Changes of each account's balance beside the sum of its ledger's entries in between.
+def _account_days(typed: DataFrame, ledgers: DataFrame) -> DataFrame:
+    """``file_path, date, balance, moved, total`` of each day with a balance or ledger entries.
 
-    A snapshot file belongs to the ledger of its name without ``.csv``.
-    ``ledgers`` has ``ledger_name, date, amount``.  Both sides are reduced to
-    one row a day first; running sums over the days then give every period.
+    A snapshot file belongs to the ledger of its name without ``.csv``; files
+    without one are left out.  ``ledgers`` has ``ledger_name, date, amount``.
+    Both sides are reduced to one row a day first.  ``moved`` is the sum of the
+    day's entries and ``total`` that of all entries up to then.
     """
     held = (typed.where("date is not null and amount is not null").groupBy("file_path", "date")
                 .agg(F.max_by("amount", "line_no").cast(MONEY).alias("balance"))
@@ -85,11 +86,31 @@ def reconcile(typed: DataFrame, ledgers: DataFrame) -> DataFrame:
              .join(owners, "ledger_name").select("file_path", "date", "moved"))
     days = held.select("file_path", "date", "balance").join(daily, ["file_path", "date"], "full")
     by_day = Window.partitionBy("file_path").orderBy("date")
-    summed = (days.withColumn("total", F.coalesce(F.sum("moved").over(by_day), F.lit(0)).cast(MONEY))
-              .where("balance is not null"))
+    return days.withColumn("total", F.coalesce(F.sum("moved").over(by_day), F.lit(0)).cast(MONEY))
+
+
+def reconcile(typed: DataFrame, ledgers: DataFrame) -> DataFrame:
+    """Changes of each account's balance beside the sum of its ledger's entries in between."""
+    by_day = Window.partitionBy("file_path").orderBy("date")
+    summed = _account_days(typed, ledgers).where("balance is not null")
     periods = summed.select(
         "file_path", F.lag("date").over(by_day).alias("date_from"), F.col("date").alias("date_to"),
         (F.col("balance") - F.lag("balance").over(by_day)).cast(MONEY).alias("balance_change"),
         (F.col("total") - F.lag("total").over(by_day)).cast(MONEY).alias("ledger_sum"))
     return periods.where("date_from is not null").withColumn(
         "difference", (F.col("balance_change") - F.col("ledger_sum")).cast(MONEY))
+
+
+def end_of_day(typed: DataFrame, ledgers: DataFrame) -> DataFrame:
+    """``file_path, date, day_change, snapshot_date, balance`` of each day with ledger entries.
+
+    The balance comes from the account's last snapshot up to that day, or its
+    first one if all are later, and the entries in between.
+    """
+    by_day = Window.partitionBy("file_path").orderBy("date")
+    known = F.when(F.col("balance").isNotNull(), F.struct("date", "balance", "total"))
+    snapshot = F.coalesce(F.last(known, ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, 0)),
+                          F.first(known, ignorenulls=True).over(by_day.rowsBetween(0, Window.unboundedFollowing)))
+    days = _account_days(typed, ledgers).withColumn("at", snapshot).where("moved is not null")
+    return days.select("file_path", "date", F.col("moved").alias("day_change"), F.col("at.date").alias("snapshot_date"),
+                       (F.col("at.balance") + F.col("total") - F.col("at.total")).cast(MONEY).alias("balance"))

@@ -101,6 +101,34 @@ def ledger_import_job(spark: SparkSession, root: str, out_dir: str, from_version
             log.warning("ledgers below %s were published by another run; importing again", out_dir)
 
 
+def ledger_rebuild_job(spark: SparkSession, root: str, out_dir: str) -> JobSummary:
+    """Rebuild every ledger from all its sources (see ``consolidate``) and publish it.
+
+    All ledgers are written whole to ``out_dir/ledgers`` (a ``LedgerStore``),
+    each with its column mapping.  Rejected and skipped files and rows that
+    can't be read are written below a folder of their own for each run.
+    """
+    checkpoint_root(spark)
+    summary, run_dir = JobSummary(), f"{out_dir}/runs/{time.time_ns():020d}"
+    store = LedgerStore(spark, f"{out_dir}/ledgers")
+    seen = store.commits()
+    files = t.read_table(spark, root, t.STATEMENT_FILES)
+    layouts = st.file_layouts(files, t.read_table(spark, root, t.BANK_FORMATS))
+    is_csv = F.col("file_path").endswith(".csv")
+    summary.notes["rejected_files"] = _listed(
+        layouts.where(~F.col("ok")), "file_path", f"{run_dir}/rejected_files",
+        "exports rejected: Date, Amount or Description missing after mapping")
+    summary.notes["skipped_not_csv"] = _listed(
+        layouts.where(~is_csv), "file_path", f"{run_dir}/skipped_files", "exports skipped: not .csv")
+    checked = st.checked_statement_rows(t.read_table(spark, root, t.STATEMENT_LINES), layouts.where(is_csv)).checkpoint()
+    readable = F.col("date_ok") & F.col("amount_ok")
+    checked.where(~readable).select("file_path", "line_no", "cells").write.parquet(f"{run_dir}/quarantine")
+    rebuilt = led.consolidate(led.ledger_rows(t.read_table(spark, root, t.LEDGER_ENTRIES)), checked.where(readable), files)
+    store.publish(rebuilt.select(*led.KEY), led.imported_files(layouts), seen)
+    summary.outputs = {"ledgers": f"{out_dir}/ledgers", "quarantine": f"{run_dir}/quarantine"}
+    return summary
+
+
 def _import_ledgers(spark: SparkSession, root: str, out_dir: str, from_versions: bool) -> JobSummary:
     checkpoint_root(spark)
     summary, run_dir = JobSummary(), f"{out_dir}/runs/{time.time_ns():020d}"

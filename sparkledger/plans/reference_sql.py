@@ -357,6 +357,26 @@ summed AS (
 SELECT *, balance_change - ledger_sum AS difference FROM summed
 """
 
+END_OF_DAY_BALANCE = "WITH" + _TYPED_SNAPSHOTS + """,
+held AS (
+  SELECT file_path, date, amount, regexp_replace(file_path, '[.]csv$', '') AS ledger_name FROM typed
+  WHERE date IS NOT NULL AND amount IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY file_path, date ORDER BY line_no DESC) = 1),
+moved AS (
+  SELECT ledger_name, date, sum(CAST(amount AS DECIMAL(18,2))) AS day_change FROM ledger_entries
+  WHERE date IS NOT NULL AND amount IS NOT NULL GROUP BY ALL),
+picked AS (
+  SELECT h.file_path, m.ledger_name, m.date, m.day_change, h.date AS snapshot_date, h.amount
+  FROM moved m JOIN held h USING (ledger_name)
+  QUALIFY row_number() OVER (PARTITION BY h.file_path, m.date
+                             ORDER BY h.date > m.date, abs(h.date - m.date)) = 1)
+SELECT p.file_path, p.date, p.day_change, p.snapshot_date,
+       p.amount + coalesce(sum(CASE WHEN m.date > p.snapshot_date AND m.date <= p.date THEN m.day_change
+                                    WHEN m.date > p.date AND m.date <= p.snapshot_date THEN -m.day_change END), 0) AS balance
+FROM picked p JOIN moved m USING (ledger_name)
+GROUP BY p.file_path, p.date, p.day_change, p.snapshot_date, p.amount
+"""
+
 REPORT_CATEGORY_DRIFT = """
 WITH reported AS (
   SELECT account_name, account_type, count(DISTINCT report_path) AS n_reports, max(written_at) AS last_written
@@ -411,4 +431,5 @@ REFERENCE_SQL = {
     "monthly_balance_history": MONTHLY_BALANCE_HISTORY,
     "balance_reconciliation": BALANCE_RECONCILIATION,
     "report_category_drift": REPORT_CATEGORY_DRIFT,
+    "end_of_day_balance": END_OF_DAY_BALANCE,
 }

@@ -66,3 +66,9 @@ def balance_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each account's balance changes beside the sum of its ledger's transactions."""
     return history.reconcile(typed_snapshot_rows(t.read_table(spark, root, t.SNAPSHOT_LINES)),
                              led.ledger_rows(t.read_table(spark, root, t.LEDGER_ENTRIES)))
+
+
+def end_of_day_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's balance at the end of every day with transactions, to see lows between snapshots."""
+    return history.end_of_day(typed_snapshot_rows(t.read_table(spark, root, t.SNAPSHOT_LINES)),
+                              led.ledger_rows(t.read_table(spark, root, t.LEDGER_ENTRIES)))
