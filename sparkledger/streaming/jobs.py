@@ -30,6 +30,7 @@ from ..operators import ledgers as led
 from ..operators import overlap as ov
 from ..session import read_if_exists, scratch_path
 from ..sources import statements as st
+from .seen_rows import SeenRows
 
 log = logging.getLogger(__name__)
 
@@ -176,10 +177,9 @@ def run_ledger_import(spark: SparkSession, root: str, run_dir: str,
                       max_files: int | None = None) -> DataFrame:
     """Keep every ledger current, without duplicates, from the stream of rows.
 
-    New rows are deduplicated in streaming state, rows already in the existing
-    ledger are dropped with a stream-static anti join, and the rest are
-    appended to an exactly-once file sink.  The ledger is the existing rows
-    (deduplicated) plus that sink.
+    The ledgers lie in a table of distinct rows (``SeenRows``), to which the
+    existing ones are added at the start.  Each micro-batch looks up its rows
+    there and adds the new ones, so memory doesn't grow with the ledgers.
     """
     layouts = st.file_layouts(t.read_table(spark, root, t.STATEMENT_FILES),
                               t.read_table(spark, root, t.BANK_FORMATS))
@@ -190,20 +190,16 @@ def run_ledger_import(spark: SparkSession, root: str, run_dir: str,
                        F.when(~F.col("date_ok"), F.lit("date")).otherwise(F.lit("amount"))
                        .alias("reason"), "cells")
                .dropDuplicates(["file_path", "line_no"]))
-    existing = led.ledger_rows(t.read_table(spark, root, t.LEDGER_ENTRIES)).dropDuplicates(led.KEY)
-    new = (checked.where(F.col("date_ok") & F.col("amount_ok")).select(*led.KEY)
-           .dropDuplicates(led.KEY))
-    ex = existing.select(*[F.col(c).alias(f"_e_{c}") for c in led.KEY])
-    cond = new["ledger_name"] == ex["_e_ledger_name"]
-    for c in led.LEDGER_COLUMNS:
-        cond = cond & new[c].eqNullSafe(ex[f"_e_{c}"])
-    fresh = new.join(ex, cond, "left_anti")
-    q_rows = _append(fresh, run_dir, "imported")
+    existing = led.ledger_rows(t.read_table(spark, root, t.LEDGER_ENTRIES)).select(*led.KEY)
+    ledgers = SeenRows(spark, f"{run_dir}/ledgers", existing.schema)
+    ledgers.add(existing)
+    imported_rows = checked.where(F.col("date_ok") & F.col("amount_ok")).select(*led.KEY)
+    q_rows = (imported_rows.writeStream.foreachBatch(lambda batch, _: ledgers.add(batch))
+              .option("checkpointLocation", f"{run_dir}/_checkpoints/ledgers").trigger(availableNow=True).start())
     q_rej = _append(rejects, run_dir, "rejects")
     _run(q_rows)
     _run(q_rej)
-    added = read_if_exists(spark, f"{run_dir}/imported", existing.select(*led.KEY).schema)
-    return existing.unionByName(added)
+    return ledgers.rows()
 
 
 def streaming_ledger_import(spark: SparkSession, root: str) -> DataFrame:
