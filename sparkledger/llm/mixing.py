@@ -65,12 +65,13 @@ def source_targets(sources: DataFrame, weights: Sequence[float], share: float, m
 
 def mixing_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), share: float = 1.5,
                 most_epochs: float = 2.0) -> DataFrame:
-    """One row per source: ``source, source_size, target, epochs, last_key``.
+    """One row per source: ``source, source_size, target, epochs, last_key, tied_key, tied_rows``.
 
     ``sized`` holds ``source, size, mixing_key`` of each document.  A document
     is taken ``epochs`` times, and once more if its key is at most
     ``last_key`` (null: none).  The document at the cut is taken if that comes
-    nearer to the target than leaving it.
+    nearer to the target than leaving it.  If the cut falls among rows with one
+    key, ``tied_rows`` of those with ``tied_key`` are taken once more.
     """
     stats = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("source_rows"))
     targets = materialize(source_targets(stats, weights, share, most_epochs)
@@ -86,14 +87,21 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float] = (5, 2, 1), share: f
                                               - F.col("_size")).alias("_start"))
     # Only the range that holds the cut needs the order of its documents.
     ends = Window.partitionBy("source", "_range").orderBy("mixing_key")
+    smaller = ends.rangeBetween(Window.unboundedPreceding, -1)   # than the row's key
     placed = (keyed.withColumn("_within", F.sum("size").over(ends) - F.col("size") / 2)
+              .withColumn("_before", F.coalesce(F.sum("size").over(smaller), F.lit(0)))
               .join(starts.withColumnsRenamed({"source": "_source", "_range": "_at"}),
                     F.col("source").eqNullSafe(F.col("_source")) & (F.col("_range") == F.col("_at"))))
-    cuts = (placed.where(F.col("_start") + F.col("_within") <= F.col("_rest"))
-            .groupBy("source").agg(F.max("mixing_key").alias("last_key")))
+    fits = F.col("_start") + F.col("_within") <= F.col("_rest")
+    nearest = F.floor((F.col("_rest") - F.col("_start") - F.col("_before")) / F.col("size") + F.lit(0.5))
+    cuts = placed.groupBy("source").agg(
+        F.max(F.when(fits, F.col("mixing_key"))).alias("last_key"),
+        F.min(F.when(~fits, F.struct("mixing_key", F.when(F.col("size") > 0, nearest).alias("rows")))).alias("_next"))
     plan = targets.join(cuts.withColumnRenamed("source", "_source"),
                         F.col("source").eqNullSafe(F.col("_source")), "left")
-    return materialize(plan.select("source", "source_size", "target", "epochs", "last_key"), "mixing-plan")
+    return materialize(plan.select("source", "source_size", "target", "epochs", "last_key",
+                                   F.col("_next.mixing_key").alias("tied_key"),
+                                   F.greatest("_next.rows", F.lit(0)).alias("tied_rows")), "mixing-plan")
 
 
 def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
@@ -106,12 +114,26 @@ def _with_source(rows: DataFrame, per_source: DataFrame) -> DataFrame:
 def apply_plan(sized: DataFrame, plan: DataFrame) -> DataFrame:
     """Add ``source_size, target, copies``; ``copies`` says how often the mix takes the row.
 
-    Rows that are alike in all that makes the key are taken alike; documents
-    without words are never taken."""
+    Documents without words are never taken.  Of equal rows at a source's cut
+    as many are taken once more as its target needs.
+    """
     again = F.coalesce(F.col("mixing_key") <= F.col("last_key"), F.lit(False)).cast("int")
-    return (_with_source(sized, plan)
-            .withColumn("copies", F.when(F.col("size") > 0, F.col("epochs") + again).otherwise(F.lit(0)).cast("int"))
-            .drop("epochs", "last_key"))
+    planned = (_with_source(sized, plan)
+               .withColumn("copies", F.when(F.col("size") > 0, F.col("epochs") + again).otherwise(F.lit(0)).cast("int")))
+    columns = [*sized.columns, "source_size", "target", "copies"]
+    if plan.where("tied_rows > 0").isEmpty():
+        return planned.select(columns)
+    is_tied = F.coalesce((F.col("tied_rows") > 0) & (F.col("mixing_key") == F.col("tied_key")), F.lit(False))
+    # Equal rows travel as one with their number, so even a very common one is no large group.
+    tied = planned.where(is_tied).groupBy(*columns, "tied_rows").agg(F.count("*").alias("_n"))
+    order = Window.partitionBy("source").orderBy(F.xxhash64(F.struct(*sized.columns).cast("string")))
+    before = F.coalesce(F.sum("_n").over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    more = F.greatest(F.least("_n", F.col("tied_rows") - before), F.lit(0))
+    parts = F.array(F.struct(F.col("_more").alias("n"), (F.col("copies") + 1).alias("copies")),
+                    F.struct((F.col("_n") - F.col("_more")).alias("n"), F.col("copies")))
+    split = (tied.withColumn("_more", more).withColumn("_part", F.explode(parts)).where("_part.n > 0")
+             .withColumn("copies", F.col("_part.copies")).select(*columns, F.explode(F.sequence(F.lit(1).cast("long"), "_part.n"))))
+    return planned.where(~is_tied).select(columns).unionByName(split.select(columns))
 
 
 def mix_documents(docs: DataFrame, **options) -> DataFrame:

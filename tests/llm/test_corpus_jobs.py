@@ -232,6 +232,22 @@ def test_mix_meets_targets(docs, empty, rows):
     assert mixing.mix_documents(empty).count() == 0
 
 
+def test_equal_rows_share_the_cut(spark):
+    """Half of source ``a`` is one repeated row; weights 5, 2 and 1 and the limits give the targets."""
+    rows = [(1, "x " * 10, "a")] * 400 + [(i, "y " * 10, "a") for i in range(2, 402)]
+    rows += [(i, "z " * 10, source) for source, start in (("b", 1000), (None, 2000)) for i in range(start, start + 800)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    # 1.5 * 24,000 words by 5, 2, 1: 22,500, 9,000 and 4,500; a stops at 16,000 and the rest is shared 2 to 1.
+    want = {"a": 16_000, "b": 20_000 * 2 / 3, None: 20_000 / 3}
+    taken = Counter(r.source for r in mixing.mix_documents(docs).collect())
+    assert all(abs(taken[source] * 10 - target) <= 5 for source, target in want.items())
+    for share in (0.4, 0.5, 0.6, 0.7):
+        only = docs.where("source = 'a'")
+        mixed = Counter(r.doc_id for r in mixing.mix_documents(only, share=share).collect())
+        assert sum(mixed.values()) == round(800 * share) and mixed[1] <= 400
+        assert mixed == Counter(r.doc_id for r in mixing.mix_documents(only, share=share).collect())
+
+
 def test_quality_and_toxicity_on_held_out_labels(spark, medium, empty):
     docs, labels = spark.read.parquet(f"{medium}/documents.parquet"), spark.read.parquet(f"{medium}/labels.parquet")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
