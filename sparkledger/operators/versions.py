@@ -8,6 +8,8 @@ and the version before it stays in force.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,6 +88,32 @@ def ledgers_in_force(rows: DataFrame, latest: DataFrame, entries: DataFrame) ->
     return published.unionByName(unpublished)
 
 
+def exports_to_withdraw(files: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """``file_path, ledger_name, withdrawn`` of imported files: those received in a range of days (UTC) are to go.
+
+    ``files``: ``file_path, ledger_name, received_at``; both days (``YYYY-MM-DD``) belong to the range."""
+    start, end = dt.date.fromisoformat(first_day), dt.date.fromisoformat(last_day) + dt.timedelta(days=1)
+    midnight = lambda day: F.lit(f"{day.isoformat()} 00:00:00Z").cast("timestamp")
+    inside = (F.col("received_at") >= midnight(start)) & (F.col("received_at") < midnight(end))
+    return files.select("file_path", "ledger_name", inside.alias("withdrawn"))
+
+
+def withdrawn_values(incoming: DataFrame, files: DataFrame) -> DataFrame:
+    """Each ledger's distinct values that only its withdrawn files hold.
+
+    ``incoming``: ``file_path`` and the ledger columns of the imported files' rows."""
+    marked = incoming.select("file_path", *KEY).join(broadcast_if_small(files.select("file_path", "withdrawn")), "file_path")
+    return marked.groupBy(*KEY).agg(F.every("withdrawn").alias("leaves")).where("leaves").select(*KEY)
+
+
+def without_values(rows: DataFrame, leaving: DataFrame) -> DataFrame:
+    """Ledger rows that equal none of ``leaving``, repeats kept; nulls equal nulls."""
+    match = rows["ledger_name"] == leaving["ledger_name"]
+    for name in LEDGER_COLUMNS:
+        match &= rows[name].eqNullSafe(leaving[name])
+    return rows.join(leaving, match, "left_anti")
+
+
 def import_log(existing: DataFrame, incoming: DataFrame, files: DataFrame) -> DataFrame:
     """What each file adds when files are imported one after another.
 

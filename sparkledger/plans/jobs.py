@@ -101,6 +101,57 @@ def ledger_import_job(spark: SparkSession, root: str, out_dir: str, from_version
             log.warning("ledgers below %s were published by another run; importing again", out_dir)
 
 
+def withdraw_exports_job(spark: SparkSession, root: str, out_dir: str, first_day: str, last_day: str,
+                         from_versions: bool = False) -> JobSummary:
+    """Take exports received from ``first_day`` to ``last_day`` (UTC, both included) out of the published ledgers.
+
+    Ledgers are those that ``ledger_import_job`` published below ``out_dir``,
+    with ``from_versions`` also those in ``ledger_versions`` that it hasn't
+    published yet.  Only ledgers that lose rows are published again, at the time
+    of the version they replace; exports that arrived since stay due for import and
+    withdrawn ones don't return.  The withdrawn files are listed, and unreadable
+    rows quarantined, in a folder of their own for each run.  If another run
+    publishes one of the ledgers meanwhile, ``LedgersMovedError`` is raised and nothing changes.
+    """
+    checkpoint_root(spark)
+    summary, run_dir = JobSummary(), f"{out_dir}/runs/{time.time_ns():020d}"
+    store = LedgerStore(spark, f"{out_dir}/ledgers")
+    seen = store.commits()
+    current, latest, unreadable, held = _versions_in_force(spark, root, store, seen, from_versions)
+    summary.notes["unreadable_versions"] = _listed(
+        unreadable, "version_path", f"{run_dir}/unreadable_versions", "newest ledger versions without a usable mapping")
+    files = t.read_table(spark, root, t.STATEMENT_FILES)
+    layouts = st.file_layouts(files, t.read_table(spark, root, t.BANK_FORMATS))
+    # The store lists the files it took in; versions from outside tell them by their time.
+    outside = latest.join(current.select("ledger_name"), "ledger_name", "left_anti").select("ledger_name", "written_at")
+    older = files.join(outside, "ledger_name").where("received_at <= written_at").select("file_path")
+    listed = store.imported(seen)
+    known = listed.where("not withdrawn").select("file_path").unionByName(older).distinct()
+    imported = (led.imported_files(layouts).join(latest.select("ledger_name"), "ledger_name", "left_semi")
+                .join(known, "file_path", "left_semi").join(files.select("file_path", "received_at"), "file_path"))
+    marked = ver.exports_to_withdraw(imported, first_day, last_day).checkpoint()
+    summary.notes["withdrawn_files"] = _listed(
+        marked.where("withdrawn"), "file_path", f"{run_dir}/withdrawn_files", "exports withdrawn from their ledgers")
+    readable = F.col("date_ok") & F.col("amount_ok")
+    held.where(~readable).select("file_path", "line_no", "cells").write.parquet(f"{run_dir}/quarantine")
+    incoming = st.mapped_statement_rows(t.read_table(spark, root, t.STATEMENT_LINES),
+                                        layouts.join(marked.select("file_path"), "file_path", "left_semi"))
+    rows = held.where(readable).select(*led.KEY)
+    left = ver.without_values(rows, ver.withdrawn_values(incoming, marked)).checkpoint()
+    size = lambda df, name: df.groupBy("ledger_name").agg(F.count("*").alias(name))
+    shrunk = (size(rows, "before").join(size(left, "after"), "ledger_name", "left")
+              .where("after is null or after < before").select("ledger_name").checkpoint())
+    summary.outputs = {"ledgers": store.root, "run": run_dir, "quarantine": f"{run_dir}/quarantine"}
+    if not marked.where("withdrawn").isEmpty():
+        # The store has to know from now on what the versions from outside held.
+        version = store.publish(left.join(broadcast_if_small(shrunk), "ledger_name", "left_semi"),
+                                marked.join(shrunk, "ledger_name", "left_semi").unionByName(
+                                    marked.where("withdrawn").join(shrunk, "ledger_name", "left_anti")),
+                                seen, replaced=latest.join(shrunk, "ledger_name", "left_semi"))
+        summary.notes["version"] = [] if shrunk.isEmpty() else [version]
+    return summary
+
+
 def ledger_rebuild_job(spark: SparkSession, root: str, out_dir: str) -> JobSummary:
     """Rebuild every ledger from all its sources (see ``consolidate``) and publish it.
 
@@ -129,24 +180,29 @@ def ledger_rebuild_job(spark: SparkSession, root: str, out_dir: str) -> JobSumma
     return summary
 
 
-def _import_ledgers(spark: SparkSession, root: str, out_dir: str, from_versions: bool) -> JobSummary:
-    checkpoint_root(spark)
-    summary, run_dir = JobSummary(), f"{out_dir}/runs/{time.time_ns():020d}"
-    store = LedgerStore(spark, f"{out_dir}/ledgers")
-    seen = store.commits()
+def _versions_in_force(spark: SparkSession, root: str, store: LedgerStore, seen: dict[int, str], from_versions: bool):
+    """The store's ledgers, the latest readable version of every ledger, the newest ones that
+    can't be read, and the checked rows of the latest; with ``from_versions`` also of ledgers outside the store."""
     current = store.current(seen).checkpoint()
     versions, lines = current, store.lines(current)
     if from_versions:
         outside = t.read_table(spark, root, t.LEDGER_VERSIONS).join(current.select("ledger_name"), "ledger_name", "left_anti")
         versions = versions.unionByName(outside.select(*current.columns))
         lines = lines.unionByName(t.read_table(spark, root, t.LEDGER_VERSION_LINES).select(*lines.columns))
-    version_layouts = ver.version_layouts(versions)
-    latest = ver.ordered_versions(versions, version_layouts).where("next_path is null").checkpoint()
-    unreadable = ver.unreadable_latest(versions, version_layouts)
+    layouts = ver.version_layouts(versions)
+    latest = ver.ordered_versions(versions, layouts).where("next_path is null").checkpoint()
+    ledger_lines = lines.join(broadcast_if_small(latest.select("version_path")), "version_path", "left_semi")
+    return current, latest, ver.unreadable_latest(versions, layouts), ver.checked_version_rows(ledger_lines, layouts).checkpoint()
+
+
+def _import_ledgers(spark: SparkSession, root: str, out_dir: str, from_versions: bool) -> JobSummary:
+    checkpoint_root(spark)
+    summary, run_dir = JobSummary(), f"{out_dir}/runs/{time.time_ns():020d}"
+    store = LedgerStore(spark, f"{out_dir}/ledgers")
+    seen = store.commits()
+    current, latest, unreadable, held = _versions_in_force(spark, root, store, seen, from_versions)
     summary.notes["unreadable_versions"] = _listed(
         unreadable, "version_path", f"{run_dir}/unreadable_versions", "newest ledger versions without a usable mapping")
-    ledger_lines = lines.join(broadcast_if_small(latest.select("version_path")), "version_path", "left_semi")
-    held = ver.checked_version_rows(ledger_lines, version_layouts).checkpoint()
 
     files = t.read_table(spark, root, t.STATEMENT_FILES).join(
         store.imported(seen).select("file_path"), "file_path", "left_anti")

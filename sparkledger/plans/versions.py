@@ -9,6 +9,7 @@ from .. import tables as t
 from ..operators import history
 from ..operators import ledgers as led
 from ..operators import versions as ver
+from ..operators.sizing import broadcast_if_small
 from ..sources import statements as st
 from ..sources.snapshots import typed_snapshot_rows
 
@@ -41,6 +42,27 @@ def incremental_ledger_import(spark: SparkSession, root: str) -> DataFrame:
                              started=latest)
 
 
+def withdraw_exports(spark: SparkSession, root: str, first_day: str = "2023-01-01",
+                     last_day: str = "2024-12-31") -> DataFrame:
+    """Every published ledger without what only exports received from ``first_day`` to ``last_day`` brought.
+
+    Rows that another imported export also holds stay, as do rows that no
+    export holds, such as corrections by hand.  ``jobs.withdraw_exports_job``
+    publishes the result."""
+    versions = t.read_table(spark, root, t.LEDGER_VERSIONS)
+    latest = ver.ordered_versions(versions, ver.version_layouts(versions)).where("next_path is null")
+    rows = published_ledger_rows(spark, root).join(
+        broadcast_if_small(latest.select("version_path")), "version_path", "left_semi").select(*led.KEY)
+    files = t.read_table(spark, root, t.STATEMENT_FILES)
+    held = files.join(latest.select("ledger_name", "written_at"), "ledger_name").where("received_at <= written_at")
+    layouts = st.file_layouts(held.select(*files.columns), t.read_table(spark, root, t.BANK_FORMATS))
+    imported = led.imported_files(layouts).join(files.select("file_path", "received_at"), "file_path")
+    marked = ver.exports_to_withdraw(imported, first_day, last_day)
+    incoming = st.mapped_statement_rows(t.read_table(spark, root, t.STATEMENT_LINES),
+                                        layouts.where(F.col("file_path").endswith(".csv")))
+    return ver.without_values(rows, ver.withdrawn_values(incoming, marked))
+
+
 def ledger_import_log(spark: SparkSession, root: str) -> DataFrame:
     """What each export added to its ledger, imported one after another as they arrived."""
     files = t.read_table(spark, root, t.STATEMENT_FILES)

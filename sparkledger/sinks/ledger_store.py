@@ -2,7 +2,7 @@
 
 ``data/version=<v>/ledger_name=<name>/`` holds a ledger as one run wrote it,
 ``mapping/`` beside it its header and column mapping, and ``imported/`` the files
-that the run took in.  A run becomes visible by a numbered entry in
+that the run took in or withdrew.  A run becomes visible by a numbered entry in
 ``commits/``, which is made by a rename that fails if another run has the
 number.  The entries are the pointers to the ledgers: each ledger's current
 version is the one of the last entry that holds it.  A run that stops halfway
@@ -38,7 +38,7 @@ _MAPPING = "header array<string>, columns array<struct<source:string,target:stri
 # for a character that no text holds, or it would take both for null.
 _WRITE = {**CSV_OPTIONS, "emptyValue": '""'}
 _READ = {**CSV_OPTIONS, "nullValue": "\u0000"}
-_FILES = "file_path string, ledger_name string"
+_FILES = "file_path string, ledger_name string, withdrawn boolean"
 
 
 class LedgersMovedError(RuntimeError):
@@ -95,18 +95,23 @@ class LedgerStore:
         return published_rows(self.lines(current), version_layouts(current)).drop("version_path", "line_no")
 
     def imported(self, commits: dict[int, str] | None = None) -> DataFrame:
-        """``file_path, ledger_name`` of every file that published runs took in."""
+        """``file_path, ledger_name, withdrawn`` of every file that published runs took in."""
         commits = self.commits() if commits is None else commits
-        return self._scan("imported", _FILES, "parquet", commits.values()).drop("version")
+        entries = self._scan("imported", _FILES, "parquet", commits.values())
+        return entries.groupBy("file_path", "ledger_name").agg(
+            F.coalesce(F.bool_or("withdrawn"), F.lit(False)).alias("withdrawn"))
 
-    def publish(self, ledgers: DataFrame, imported: DataFrame | None = None, seen: dict[int, str] | None = None) -> str:
+    def publish(self, ledgers: DataFrame, imported: DataFrame | None = None, seen: dict[int, str] | None = None,
+                replaced: DataFrame | None = None) -> str:
         """Write ledgers whole and make them current, all at once; returns their version.
 
         ``ledgers``: ``ledger_name, date, amount, description``.  Rows are written
         newest date first, null dates first; a large ledger has several part files
         that are in that order when read by name.  ``seen``: the commits that the
         ledgers were made from; if a later one holds one of them, nothing
-        changes and ``LedgersMovedError`` is raised.
+        changes and ``LedgersMovedError`` is raised.  ``replaced``: ``ledger_name,
+        written_at`` of ledgers that keep the time of the version they replace;
+        they are published even if no row of them is left.
         """
         seen = self.commits() if seen is None else seen
         version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -120,12 +125,20 @@ class LedgerStore:
         place = f"version={version}"
         data.write.partitionBy("ledger_name").options(**(_WRITE if self.fmt == "csv" else {})).format(self.fmt).save(
             f"{self.root}/data/{place}")
-        mapping = json.dumps({**LEDGER_MAPPING, "written_at": time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())})
+        now = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
         written = self._scan("data", ", ".join(f"{c} string" for c in LEDGER_HEADER), self.fmt, [version])
-        names = written.select("ledger_name").distinct()
-        names.withColumn("value", F.lit(mapping)).write.partitionBy("ledger_name").text(f"{self.root}/mapping/{place}")
+        if replaced is None:
+            replaced = self.spark.createDataFrame([], "ledger_name string, written_at timestamp")
+        names = (written.select("ledger_name", F.lit(None).cast("timestamp").alias("written_at")).distinct()
+                 .unionByName(replaced.select("ledger_name", "written_at"))
+                 .groupBy("ledger_name").agg(F.max("written_at").alias("written_at")))
+        mapping = F.from_json(F.lit(json.dumps(LEDGER_MAPPING)), _MAPPING)
+        kept = F.coalesce("written_at", F.lit(now).cast("timestamp"))
+        value = F.to_json(mapping.withField("written_at", kept), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"})
+        names.select("ledger_name", value.alias("value")).write.partitionBy("ledger_name").text(f"{self.root}/mapping/{place}")
         taken = self._scan("imported", _FILES, "parquet", []) if imported is None else imported
-        taken.select("file_path", "ledger_name").write.parquet(f"{self.root}/imported/{place}")
+        withdrawn = F.col("withdrawn") if "withdrawn" in taken.columns else F.lit(False)
+        taken.select("file_path", "ledger_name", withdrawn.alias("withdrawn")).write.parquet(f"{self.root}/imported/{place}")
         number = max(seen, default=0) + 1
         while not self._commit(number, version):
             other = self._scan("mapping", "value string", "text", [self.commits()[number]])
