@@ -19,10 +19,12 @@ from .. import tables as t
 from ..operators import accounts as bal
 from ..operators import ledgers as led
 from ..operators import versions as ver
+from ..operators.inference import as_mappings, infer_mappings
 from ..operators.sizing import broadcast_if_small
 from ..session import checkpoint_root
 from ..sinks import writers
 from ..sinks.ledger_store import LedgersMovedError, LedgerStore
+from ..sources import files as export_files
 from ..sources import statements as st
 from ..sources.snapshots import snapshot_rejects, typed_snapshot_rows
 from . import overlap as overlap_plans
@@ -239,6 +241,26 @@ def _import_ledgers(spark: SparkSession, root: str, out_dir: str, from_versions:
     return summary
 
 
+def infer_mappings_job(spark: SparkSession, folder: str, paths: list[str], out_dir: str) -> JobSummary:
+    """Work out the column mapping of export files that have none beside them, and write it there.
+
+    ``read_mapped_files`` then reads them without naming a mapping.  Mappings that exist
+    stay as they are.  Files for which a column wasn't found are listed below ``out_dir``.
+    """
+    checkpoint_root(spark)
+    summary = JobSummary()
+    files, lines = export_files.read_export_files(spark, folder, paths)
+    known = export_files.read_mappings(spark, folder).select("file_path")
+    new = files.join(known, "file_path", "left_anti").checkpoint()
+    inferred = infer_mappings(lines.join(broadcast_if_small(new.select("file_path")), "file_path", "left_semi"), new).checkpoint()
+    mappings = as_mappings(inferred)
+    writers.write_mappings(mappings, folder)
+    summary.notes["without_mapping"] = _listed(
+        inferred.join(mappings.select("file_path"), "file_path", "left_anti"), "file_path", f"{out_dir}/without_mapping",
+        "exports without a recognizable date, amount or description")
+    return summary
+
+
 def statement_export_job(spark: SparkSession, root: str, out_dir: str) -> JobSummary:
     """Write one canonical CSV per readable export file."""
     layouts = st.file_layouts(t.read_table(spark, root, t.STATEMENT_FILES),

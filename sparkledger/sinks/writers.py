@@ -6,10 +6,13 @@ Published ledgers are in ``ledger_store.py``.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.formatting import format_plain_amount
+from ..sources.files import MAPPING_SUFFIX
 
 # Column headers of the written report and subtotals.
 REPORT_HEADER = ("Account Name", "Amount", "Date", "Total", "account_type")
@@ -55,3 +58,20 @@ def write_export_csv(rows: DataFrame, path: str) -> None:
            .select("file_path", F.col("date").alias("Date"), F.col("amount").alias("Amount"),
                    F.col("description").alias("Description")))
     out.write.partitionBy("file_path").options(**CSV_OPTIONS).csv(path)
+
+
+def write_mappings(mappings: DataFrame, folder: str) -> None:
+    """Write the mapping of each file (``file_path, columns``) beside it, where ``read_mappings`` finds it.
+
+    Workers write the small files themselves, so they need access to ``folder``.
+    """
+    base = folder if "://" in folder else os.path.abspath(folder)
+
+    def write(rows):
+        from pyarrow import fs
+        system, root = fs.FileSystem.from_uri(base)
+        for row in rows:
+            with system.open_output_stream(f"{root.rstrip('/')}/{row['file_path']}{MAPPING_SUFFIX}") as out:
+                out.write(row["mapping"].encode())
+
+    mappings.select("file_path", F.to_json(F.struct("columns")).alias("mapping")).foreachPartition(write)
