@@ -41,7 +41,7 @@ BLOCK_IDS = 1 << 16
 CACHED_IDS = 3_000_000
 #: Words that a worker keeps from one task to the next; the others would only take
 #: memory from whatever runs there meanwhile.
-KEPT_WORDS = 50_000
+KEPT_WORDS = 300_000
 
 BLOCK_SCHEMA = ("shard int, block int, first_id long, n_ids int, bits int, payload binary, "
                 "doc_ids array<long>, doc_starts array<int>")
