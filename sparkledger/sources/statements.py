@@ -15,10 +15,12 @@ from pyspark.sql import functions as F
 from ..functions.parsing import (DEFAULT_DATE_FORMAT, amount_is_finite, amount_is_valid, date_is_valid,
                                  parse_amount, parse_date, present_text, strftime_regex)
 from ..functions.patterns import reader_for
-from ..operators.sizing import broadcast_if_small
+from ..operators.sizing import MAX_BROADCAST_ROWS, tasks_for
 
 CANONICAL = ("Date", "Amount", "Description")
 LINE_KEY = ["file_path", "line_no"]
+# Lines of one file that are joined to its layout in the same task.
+BLOCK_LINES = 50_000
 
 
 def _mapping_entry(target: str) -> Column:
@@ -91,9 +93,29 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
     Repeated deliveries of a line are identical, so a plain ``distinct`` over
     the whole row removes them; unlike ``dropDuplicates`` on the key it stays
-    a hash aggregation (no sort) even though ``cells`` is an array.
+    a hash aggregation (no sort) even though ``cells`` is an array.  Rows are
+    dealt first, to as many tasks as they need, so that a task's hash table
+    does not grow with the input.
     """
-    return lines.select("file_path", "line_no", "cells").distinct()
+    return lines.select("file_path", "line_no", "cells").repartition(tasks_for(lines), *LINE_KEY).distinct()
+
+
+def lines_with_files(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """``distinct_lines`` joined to the columns of their file; lines of other files are left out.
+
+    ``files`` has one row per ``file_path``.  It is broadcast while it is
+    small.  Beyond that, lines meet their file in blocks of ``BLOCK_LINES``
+    line numbers, so that a file with a large share of all lines is spread
+    over tasks as well.
+    """
+    if files.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        # Lines of other files are dropped before the deduplication shuffle.
+        wanted = lines.join(F.broadcast(files.select("file_path")), "file_path", "left_semi")
+        return distinct_lines(wanted).join(F.broadcast(files), "file_path")
+    block = F.coalesce(F.floor(F.col("line_no") / BLOCK_LINES), F.lit(0)).alias("_block")
+    blocks = lines.select("file_path", block).distinct().join(files, "file_path")
+    rows = lines.select("file_path", "line_no", "cells", block).repartition(tasks_for(lines), "file_path", "_block").distinct()
+    return rows.join(blocks.hint("shuffle_hash"), ["file_path", "_block"]).drop("_block")
 
 
 def _cell(pos_col: str) -> Column:
@@ -107,11 +129,7 @@ def checked_statement_rows(lines: DataFrame, layouts: DataFrame,
     """Rows of usable files with mapped texts, parsed values and validity flags.
 
     Blank descriptions are null, or stay as they are with ``blank_text``."""
-    usable = broadcast_if_small(usable_layouts(layouts))
-    # Rows of unusable files are dropped before the deduplication shuffle.
-    wanted = lines.join(usable.select("file_path"), "file_path", "left_semi")
-    rows = distinct_lines(wanted).join(usable, on="file_path", how="inner")
-    return check_rows(rows, keep_cells, blank_text)
+    return check_rows(lines_with_files(lines, usable_layouts(layouts)), keep_cells, blank_text)
 
 
 def usable_layouts(layouts: DataFrame) -> DataFrame:
@@ -170,9 +188,7 @@ def statement_dates(lines: DataFrame, layouts: DataFrame) -> DataFrame:
 
     ``ok`` is false only when the text is present and does not parse.
     """
-    with_date = broadcast_if_small(
-        layouts.where(F.col("date_pos") > 0).select("file_path", "date_pos", "date_regex"))
-    rows = distinct_lines(lines).join(with_date, on="file_path", how="inner")
+    rows = lines_with_files(lines, layouts.where(F.col("date_pos") > 0).select("file_path", "date_pos", "date_regex"))
     text = _cell("date_pos")
     return rows.select(
         "file_path", "line_no",
@@ -203,6 +219,5 @@ def raw_statement_rows(lines: DataFrame, files: DataFrame) -> DataFrame:
     Null or missing cells map to ``''``; when a header repeats a name the
     later position wins; cells beyond the header are dropped.
     """
-    rows = distinct_lines(lines).join(broadcast_if_small(files.select("file_path", "header")),
-                                      "file_path")
+    rows = lines_with_files(lines, files.select("file_path", "header"))
     return rows.select("file_path", "line_no", F.expr(RAW_VALUES_SQL).alias("values"))

@@ -56,3 +56,20 @@ def test_hot_ledger_is_deduplicated_in_many_tasks(spark):
     assert parts >= 2
     # (id % 997, id % 31) differ for every id below 30907, so all rows are distinct.
     assert merged.where(F.col("ledger_name") == "big").count() == 20000
+
+
+def test_hot_file_is_spread_when_files_are_too_many_to_broadcast(spark, monkeypatch):
+    files, lines = _tables(spark)
+    layouts = st.file_layouts(files, spark.createDataFrame([], "bank string, columns array<struct<source:string,target:string,format:string>>"))
+    lines = lines.unionByName(lines.where("line_no < 100")).repartition(8)   # some lines were delivered twice
+    expected = st.mapped_statement_rows(lines, layouts)
+    monkeypatch.setattr(st, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(st, "BLOCK_LINES", 1000)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mapped = st.mapped_statement_rows(lines, layouts)
+        hot = mapped.where("file_path = 'hot.csv'").groupBy(F.spark_partition_id()).count().collect()
+        assert len(hot) >= 4 and max(r["count"] for r in hot) <= 10000
+        assert mapped.count() == 60000 and mapped.exceptAll(expected).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
