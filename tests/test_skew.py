@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkledger.operators import ledgers as led
+from sparkledger.operators import sizing
 from sparkledger.sources import statements as st
 
 FILES = "file_path string, ledger_name string, bank string, header array<string>"
@@ -73,3 +74,21 @@ def test_hot_file_is_spread_when_files_are_too_many_to_broadcast(spark, monkeypa
         assert mapped.count() == 60000 and mapped.exceptAll(expected).count() == 0
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_merge_does_not_change_when_ledgers_are_too_many_to_broadcast(spark, monkeypatch):
+    files, lines = _tables(spark)
+    layouts = st.file_layouts(files, spark.createDataFrame([], "bank string, columns array<struct<source:string,target:string,format:string>>"))
+    incoming = st.mapped_statement_rows(lines, layouts).select(*led.KEY, "file_path", "line_no")
+    existing = incoming.select(*led.KEY).where("ledger_name in ('big', 'l1')").limit(10)
+    expected = led.merge_ledgers(existing, incoming, led.imported_files(layouts))
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 10)
+    merged = led.merge_ledgers(existing, incoming, led.imported_files(layouts))
+    assert merged.count() == expected.count() and merged.exceptAll(expected).count() == 0
+    joined = sizing.lookup(files.select("file_path", "ledger_name"), "file_path")(lines).where("file_path = 'hot.csv'")
+    assert joined.count() == 20000
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert joined.select("*").groupBy(F.spark_partition_id()).count().count() >= 4
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
