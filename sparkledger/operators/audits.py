@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from ..functions.patterns import extension, reader_for
 from ..sources.statements import CANONICAL
-from .sizing import broadcast_if_small
 
 
 RENAME_SQL = """
@@ -72,13 +71,14 @@ def statement_file_audit(files: DataFrame, layouts: DataFrame, lines: DataFrame,
     """
     per_line = lines.groupBy("file_path", "line_no").agg(
         F.count(F.lit(1)).alias("_copies"), F.min(F.size("cells")).alias("_cells"))
-    with_header = per_line.join(
-        broadcast_if_small(layouts.select("file_path", F.size("header").alias("_n_header"))),
-        "file_path")
+    # Headers meet one row per file and line width, not every line of a file.
+    per_width = per_line.groupBy("file_path", "_cells").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("_copies").alias("_copies"))
+    with_header = per_width.join(layouts.select("file_path", F.size("header").alias("_n_header")), "file_path")
     per_file = with_header.groupBy("file_path").agg(
-        F.count(F.lit(1)).alias("n_lines"),
+        F.sum("_lines").alias("n_lines"),
         F.sum("_copies").alias("n_delivered"),
-        F.sum((F.col("_cells") < F.col("_n_header")).cast("long")).alias("n_short"))
+        F.sum(F.when(F.col("_cells") < F.col("_n_header"), F.col("_lines")).otherwise(0)).alias("n_short"))
     n_rej = rejects.groupBy("file_path").agg(F.count(F.lit(1)).alias("_n_rejected"))
     out = (layouts.select("file_path", "reader", "missing", "ok")
            .join(per_file, "file_path", "left").join(n_rej, "file_path", "left"))
