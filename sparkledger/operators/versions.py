@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..sources.statements import checked_statement_rows, resolve_layouts
 from .ledgers import KEY, LEDGER_COLUMNS
-from .sizing import broadcast_if_small
+from .sizing import broadcast_if_small, lookup
 
 
 def version_layouts(versions: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def version_changes(rows: DataFrame, ordered: DataFrame) -> DataFrame:
         F.struct("version_path", "previous_path", none.alias("n_before"), F.col("n").alias("n_after")),
         F.struct(F.col("next_path").alias("version_path"), F.col("version_path").alias("previous_path"),
                  F.col("n").alias("n_before"), none.alias("n_after")))
-    spread = (counts.join(broadcast_if_small(ordered.drop("written_at")), "version_path")
+    spread = (lookup(ordered.drop("written_at"), "version_path")(counts)
               .select("ledger_name", *LEDGER_COLUMNS, F.explode(roles).alias("role"))
               .select("ledger_name", *LEDGER_COLUMNS, "role.*")
               .where("version_path is not null and previous_path is not null"))
@@ -83,8 +83,8 @@ def version_changes(rows: DataFrame, ordered: DataFrame) -> DataFrame:
 
 def ledgers_in_force(rows: DataFrame, latest: DataFrame, entries: DataFrame) -> DataFrame:
     """Rows of each ledger's latest version, or its ``entries`` if no version is readable."""
-    published = rows.join(broadcast_if_small(latest.select("version_path")), "version_path", "left_semi").select(*KEY)
-    unpublished = entries.join(broadcast_if_small(latest.select("ledger_name")), "ledger_name", "left_anti").select(*KEY)
+    published = lookup(latest.select("version_path"), "version_path", "left_semi")(rows).select(*KEY)
+    unpublished = lookup(latest.select("ledger_name"), "ledger_name", "left_anti")(entries).select(*KEY)
     return published.unionByName(unpublished)
 
 
@@ -102,7 +102,7 @@ def withdrawn_values(incoming: DataFrame, files: DataFrame) -> DataFrame:
     """Each ledger's distinct values that only its withdrawn files hold.
 
     ``incoming``: ``file_path`` and the ledger columns of the imported files' rows."""
-    marked = incoming.select("file_path", *KEY).join(broadcast_if_small(files.select("file_path", "withdrawn")), "file_path")
+    marked = lookup(files.select("file_path", "withdrawn"), "file_path")(incoming.select("file_path", *KEY))
     return marked.groupBy(*KEY).agg(F.every("withdrawn").alias("leaves")).where("leaves").select(*KEY)
 
 

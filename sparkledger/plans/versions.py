@@ -9,7 +9,7 @@ from .. import tables as t
 from ..operators import history
 from ..operators import ledgers as led
 from ..operators import versions as ver
-from ..operators.sizing import broadcast_if_small
+from ..operators.sizing import lookup
 from ..sources import statements as st
 from ..sources.snapshots import typed_snapshot_rows
 
@@ -51,8 +51,7 @@ def withdraw_exports(spark: SparkSession, root: str, first_day: str = "2023-01-0
     publishes the result."""
     versions = t.read_table(spark, root, t.LEDGER_VERSIONS)
     latest = ver.ordered_versions(versions, ver.version_layouts(versions)).where("next_path is null")
-    rows = published_ledger_rows(spark, root).join(
-        broadcast_if_small(latest.select("version_path")), "version_path", "left_semi").select(*led.KEY)
+    rows = lookup(latest.select("version_path"), "version_path", "left_semi")(published_ledger_rows(spark, root)).select(*led.KEY)
     files = t.read_table(spark, root, t.STATEMENT_FILES)
     held = files.join(latest.select("ledger_name", "written_at"), "ledger_name").where("received_at <= written_at")
     layouts = st.file_layouts(held.select(*files.columns), t.read_table(spark, root, t.BANK_FORMATS))

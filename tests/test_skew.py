@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from sparkledger.operators import ledgers as led
-from sparkledger.operators import sizing
+from sparkledger.operators import sizing, versions
 from sparkledger.sources import statements as st
 
 FILES = "file_path string, ledger_name string, bank string, header array<string>"
@@ -92,3 +92,24 @@ def test_merge_does_not_change_when_ledgers_are_too_many_to_broadcast(spark, mon
         assert joined.select("*").groupBy(F.spark_partition_id()).count().count() >= 4
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture
+def no_broadcast(spark):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def _most_in_a_task(rows):
+    return max(r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect())
+
+
+def test_hot_ledger_is_spread_when_versions_are_too_many_to_broadcast(spark, no_broadcast):
+    latest = spark.range(100_001).select(F.concat(F.lit("v"), "id").alias("version_path"), F.concat(F.lit("l"), "id").alias("ledger_name"))
+    values = [F.lit(None).cast("date").alias("date"), F.col("id").cast("decimal(18,2)").alias("amount"), F.lit("x").alias("description")]
+    rows = spark.range(20000).select(F.lit("v1").alias("version_path"), F.lit("l1").alias("ledger_name"), *values)
+    entries = spark.range(20000).select(F.when(F.col("id") < 19000, "unpublished").otherwise("l2").alias("ledger_name"), *values)
+    force = versions.ledgers_in_force(rows, latest, entries)
+    assert {r["ledger_name"]: r["count"] for r in force.groupBy("ledger_name").count().collect()} == {"l1": 20000, "unpublished": 19000}
+    assert _most_in_a_task(force) <= 10000
