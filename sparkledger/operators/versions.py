@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..sources.statements import checked_statement_rows, resolve_layouts
 from .ledgers import KEY, LEDGER_COLUMNS
-from .sizing import broadcast_if_small, lookup
+from .sizing import lookup
 
 
 def version_layouts(versions: DataFrame) -> DataFrame:
@@ -123,8 +123,7 @@ def import_log(existing: DataFrame, incoming: DataFrame, files: DataFrame) -> Da
     its files."""
     order = Window.partitionBy("ledger_name").orderBy("received_at", "file_path")
     numbered = files.select("file_path", "ledger_name", F.row_number().over(order).cast("long").alias("import_no"))
-    placed = incoming.select("file_path", *KEY).join(
-        broadcast_if_small(numbered.select("file_path", "import_no")), "file_path")
+    placed = lookup(numbered.select("file_path", "import_no"), "file_path")(incoming.select("file_path", *KEY))
     values = placed.select("import_no", *KEY).unionByName(existing.select(F.lit(0).cast("long").alias("import_no"), *KEY))
     firsts = values.groupBy(*KEY).agg(F.min("import_no").alias("import_no"))
     new = firsts.groupBy("ledger_name", "import_no").agg(F.count("*").alias("n_new"))

@@ -113,3 +113,16 @@ def test_hot_ledger_is_spread_when_versions_are_too_many_to_broadcast(spark, no_
     force = versions.ledgers_in_force(rows, latest, entries)
     assert {r["ledger_name"]: r["count"] for r in force.groupBy("ledger_name").count().collect()} == {"l1": 20000, "unpublished": 19000}
     assert _most_in_a_task(force) <= 10000
+
+
+def test_import_log_deals_a_hot_file_when_files_are_too_many_to_broadcast(spark, monkeypatch):
+    files, lines = _tables(spark)
+    layouts = st.file_layouts(files, spark.createDataFrame([], "bank string, columns array<struct<source:string,target:string,format:string>>"))
+    incoming = st.mapped_statement_rows(lines, layouts)
+    imported = files.select("file_path", "ledger_name", F.lit("2023-02-01").cast("timestamp").alias("received_at"))
+    existing = incoming.select(*led.KEY).where("ledger_name in ('big', 'l1')").limit(10)
+    expected = versions.import_log(existing, incoming, imported).collect()
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 10)
+    log = versions.import_log(existing, incoming, imported)
+    assert "_part" in log._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(log.collect()) == sorted(expected) and len(expected) == 41
