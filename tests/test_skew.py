@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from sparkledger.operators import ledgers as led
 from sparkledger.operators import sizing, versions
+from sparkledger.plans import overlap
 from sparkledger.sources import statements as st
 
 FILES = "file_path string, ledger_name string, bank string, header array<string>"
@@ -126,3 +127,11 @@ def test_import_log_deals_a_hot_file_when_files_are_too_many_to_broadcast(spark,
     log = versions.import_log(existing, incoming, imported)
     assert "_part" in log._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(log.collect()) == sorted(expected) and len(expected) == 41
+
+
+def test_already_imported_share_deals_a_hot_file_when_files_are_too_many_to_broadcast(spark, small, monkeypatch):
+    expected = overlap.export_already_imported(spark, small).collect()
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_ROWS", 10)
+    share = overlap.export_already_imported(spark, small)
+    assert "_part" in share._jdf.queryExecution().optimizedPlan().toString()
+    assert {r["file_path"]: r for r in share.collect()} == {r["file_path"]: r for r in expected}
